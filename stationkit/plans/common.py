@@ -50,7 +50,8 @@ TYPED_READINGS_SQL = f"""typed AS (
          element,
          CASE WHEN regexp_full_match(trim(raw_value, {_WS}), {_DEC})
               THEN CAST(trim(raw_value, {_WS}) AS DOUBLE) END AS value,
-         mflag, qflag, sflag, obs_time, loaded_at, obs_date, raw_value, file_year
+         mflag, qflag, sflag, obs_time, timezone('UTC', loaded_at) AS loaded_at,
+         obs_date, raw_value, file_year
   FROM daily_readings
 )"""
 
