@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationkit.functions.colors import BLUE, GREEN, RED, gradient_color
 from stationkit.operators.distributions import (
@@ -21,7 +22,7 @@ from stationkit.operators.distributions import (
 )
 from stationkit.operators.layers import COMPARISON_COLUMNS, attach_stations, with_change
 from stationkit.operators.periods import (
-    cohort_yearly_means,
+    cohort_yearly_means as yearly_cohort_means,
     period_change,
     period_diurnal_range,
     pooled_period_means,
@@ -36,6 +37,8 @@ from stationkit.plans.common import (
     stations,
     with_ctes,
 )
+from stationkit.sizing import new_table_path
+from stationkit.sources.export import read_csv, write_csv
 from stationkit.sources.readings import PAST_YEARS, PERIOD_YEARS, PRESENT_YEARS, typed_readings
 
 TEMPERATURE_ELEMENTS = ("TMAX", "TMIN")
@@ -64,6 +67,36 @@ def temperature_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_change(_change_table(spark, data_dir)).select(*COMPARISON_COLUMNS)
 
 
+# Columns of the exported change table; `metric` comes back from the folder names.
+CHANGE_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("past", T.DoubleType()),
+        T.StructField("present", T.DoubleType()),
+        T.StructField("delta", T.DoubleType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("color", T.StringType()),
+        T.StructField("metric", T.StringType()),
+    ]
+)
+
+
+def export_change_csv(change: DataFrame, path: str) -> DataFrame:
+    """Write a change table as CSV with a header, one `metric=<name>` folder per metric,
+    replacing the folder's earlier contents; returns the rows read back from `path`."""
+    write_csv(change.select(*COMPARISON_COLUMNS), path, partition_by=("metric",))
+    spark = change.sparkSession
+    return read_csv(spark, path, CHANGE_CSV_SCHEMA).select(*COMPARISON_COLUMNS)
+
+
+def export_period_change_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship change table exported as CSV under the shared folder, split by metric."""
+    return export_change_csv(temperature_period_change(spark, data_dir), new_table_path(spark, "period_change_csv"))
+
+
 def temperature_period_change_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period change after removing flagged readings, sentinels, bad values and dates,
     and exact repeated rows."""
@@ -126,10 +159,10 @@ def period_change_by_latitude_band(spark: SparkSession, data_dir: str) -> DataFr
     return direction_counts(banded, by=("metric", "band_lo"), extra=[F.avg("delta").alias("mean_delta")])
 
 
-def cohort_yearly_network_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-year mean TMAX and TMIN over each element's fixed cohort, stations weighing equally."""
     typed = readings(spark, data_dir, PERIOD_YEARS)
-    yearly = cohort_yearly_means(typed, TEMPERATURE_ELEMENTS, PERIOD_YEARS)
+    yearly = yearly_cohort_means(typed, TEMPERATURE_ELEMENTS, PERIOD_YEARS)
     yearly = attach_stations(yearly, stations(spark, data_dir), columns=())
     return yearly.groupBy("element", "year").agg(
         F.count("mean_raw").alias("n_stations"),
@@ -198,6 +231,8 @@ FROM change WHERE metric IN ('TMAX', 'TMIN')
 """
 
 # Period change of mean daily precipitation per cohort station.
+EXPORT_PERIOD_CHANGE_CSV_SQL = TEMPERATURE_PERIOD_CHANGE_SQL
+
 PRECIPITATION_PERIOD_CHANGE_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _YEARLY_WIDE_SQL) + f"""
 SELECT station_id, name, lat, lon, metric, past, present, present - past AS delta,
        {_DIRECTION_SQL} AS direction
@@ -280,6 +315,26 @@ SELECT station_id, name, lat, lon, 'DTR' AS metric, past, present, present - pas
 FROM dtr
 """
 
+def _gradient_sql(x: str, stops) -> str:
+    """DuckDB form of the piecewise-linear RGB gradient over sorted stops."""
+    ordered = sorted((float(p), tuple(int(c.lstrip("#")[k:k + 2], 16) for k in (0, 2, 4))) for p, c in stops)
+
+    def channel(i: int) -> str:
+        parts = [f"WHEN {x} <= {ordered[0][0]} THEN {ordered[0][1][i]}.0"]
+        for (p0, c0), (p1, c1) in zip(ordered, ordered[1:]):
+            parts.append(f"WHEN {x} <= {p1} THEN {c0[i]}.0 + ({x} - {p0}) / {p1 - p0} * {c1[i] - c0[i]}.0")
+        return f"CAST(floor((CASE {' '.join(parts)} ELSE {ordered[-1][1][i]}.0 END) + 0.5) AS INTEGER)"
+
+    return f"CASE WHEN {x} IS NOT NULL THEN printf('#%02X%02X%02X', {channel(0)}, {channel(1)}, {channel(2)}) END"
+
+
+# Five-year unpaired diurnal range per cohort station and period, coloured.
+DIURNAL_LEVEL_MAP_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _YEARLY_WIDE_SQL, _DIURNAL_SQL) + f"""
+SELECT station_id, name, lat, lon, period, value, {_gradient_sql("value", DIURNAL_LEVEL_STOPS)} AS color
+FROM (SELECT station_id, name, lat, lon, 'past' AS period, past AS value FROM dtr
+      UNION ALL SELECT station_id, name, lat, lon, 'present', present FROM dtr)
+"""
+
 # Flagship counts per 10-degree latitude band.
 PERIOD_CHANGE_BY_LATITUDE_BAND_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _YEARLY_WIDE_SQL) + """
 SELECT metric, CAST(floor(lat / 10) * 10 AS INTEGER) AS band_lo, count(*) AS n_stations,

@@ -56,7 +56,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so it works for any scheme."""
     if "://" not in path and not path.startswith("file:"):
         return os.path.exists(path)
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created itself, such as a staging copy, through Hadoop's
+    file system so it works for any scheme. Never call it on a path given by a user."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
