@@ -53,7 +53,10 @@ def fit_aggregates(y: Column, s: Column, c: Column, doy: Column, prefix: str = "
 
 def fit_columns(prefix: str = "", out_prefix: str = "") -> list[Column]:
     """Coefficients from the buffers of `fit_aggregates`; null with fewer than three distinct days."""
-    p = lambda name: F.col(f"{prefix}{name}")
+
+    def p(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
+
     det = p("vss") * p("vcc") - p("vsc") * p("vsc")
     ok = (p("days") >= MIN_DISTINCT_DAYS) & (det != 0)
     a = F.when(ok, (p("vsy") * p("vcc") - p("vcy") * p("vsc")) / det)
