@@ -29,6 +29,8 @@ from stationkit.operators.periods import (
     pooled_period_wide,
     screen_readings,
 )
+from stationkit.operators.trends import yearly_trend
+from stationkit.operators.yearly import station_year_means
 from stationkit.plans.common import (
     CATALOGUE_SQL,
     TYPED_READINGS_SQL,
@@ -193,6 +195,21 @@ def approx_period_change_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return approx_quantiles(change, "delta", (0.1, 0.25, 0.5, 0.75, 0.9), by=("metric",))
 
 
+def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogued station and temperature element: the least-squares trend of its
+    yearly means over every file year with a readable value, in °C per decade.
+
+    Yearly means are in tenths of °C, so a slope in tenths per year equals °C per decade.
+    """
+    typed = readings(spark, data_dir).where(F.col("element").isin(list(TEMPERATURE_ELEMENTS)))
+    trend = yearly_trend(station_year_means(typed), by=("station_id", "element"))
+    with_meta = attach_stations(trend, stations(spark, data_dir))
+    return with_meta.select(
+        "station_id", "name", "lat", "lon", "element", "n_years", "first_year", "last_year",
+        F.col("slope").alias("trend_per_decade"),
+    )
+
+
 # --- reference SQL -------------------------------------------------------------------
 
 def _years_sql(years) -> str:
@@ -377,3 +394,15 @@ SELECT station_id, name, lat, lon, metric, past, present, present - past AS delt
        {_DIRECTION_SQL} AS direction, {_COLOR_SQL} AS color
 FROM both_periods
 """
+
+# Least-squares trend of yearly means per catalogued station and element.
+STATION_WARMING_TREND_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL) + """
+SELECT y.station_id, c.name, c.lat, c.lon, y.element, count(*) AS n_years,
+       min(y.year) AS first_year, max(y.year) AS last_year,
+       CASE WHEN count(*) > 1 THEN regr_slope(y.m, y.year) END AS trend_per_decade
+FROM (SELECT station_id, element, year, avg(value) AS m FROM typed
+      WHERE element IN ('TMAX', 'TMIN') GROUP BY 1, 2, 3) y
+JOIN catalogue c USING (station_id)
+WHERE y.m IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -18,7 +18,7 @@ PERIOD = [
     "tmax_period_histogram", "tmax_period_histogram_closed", "diurnal_period_bands",
     "diurnal_period_histogram", "diurnal_period_change", "diurnal_level_map",
     "period_change_by_latitude_band", "cohort_yearly_means", "pooled_period_mean",
-    "pooled_temperature_period_change", "export_period_change_csv",
+    "pooled_temperature_period_change", "export_period_change_csv", "station_warming_trend",
 ]
 YEAR = [
     "tmax_year_change_counts", "tmin_year_change_counts", "diurnal_year_change_counts",
