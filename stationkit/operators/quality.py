@@ -75,10 +75,16 @@ def station_year_coverage(typed: DataFrame) -> DataFrame:
 
 
 def duplicate_station_days(typed: DataFrame) -> DataFrame:
-    """Station-day-element keys delivered more than once, and whether their values agree."""
-    keyed = typed.where(F.col("date").isNotNull()).groupBy("station_id", "year", "date", "element").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("value").alias("n_distinct_values"),
+    """Station-day-element keys delivered more than once, and whether their values agree.
+
+    Copies are first counted per key and value, which combines repeated copies map-side,
+    then each key sums its copies and counts its distinct non-null values.
+    """
+    key = ["station_id", "year", "date", "element"]
+    per_value = typed.where(F.col("date").isNotNull()).groupBy(*key, "value").agg(F.count("*").alias("copies"))
+    keyed = per_value.groupBy(*key).agg(
+        F.sum("copies").alias("n_rows"),
+        F.count("value").alias("n_distinct_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )

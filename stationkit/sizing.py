@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A catalogue-sized table: GHCN-style catalogues hold about 10^5 stations, so this bound
-# leaves two orders of magnitude of head room while keeping a broadcast under ~1 GB.
-DEFAULT_BROADCAST_ROWS = 5_000_000
+# Largest side, in rows, that a join broadcasts. Station catalogues hold about 10^5
+# stations and cluster or fit tables fewer rows still; at about 60 bytes per catalogue
+# row this keeps a broadcast near 60 MB per executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

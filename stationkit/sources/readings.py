@@ -6,7 +6,7 @@ kept as delivered; typing adds `year` (the file the row came in), `date` and `va
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,59 @@ def load_raw_readings(spark: SparkSession, path: str, years: Iterable[int] | Non
     return df
 
 
+# Fields of a headerless daily observation CSV line, in order.
+OBSERVATION_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("obs_date", T.StringType()),
+        T.StructField("element", T.StringType()),
+        T.StructField("raw_value", T.StringType()),
+        T.StructField("mflag", T.StringType()),
+        T.StructField("qflag", T.StringType()),
+        T.StructField("sflag", T.StringType()),
+        T.StructField("obs_time", T.StringType()),
+    ]
+)
+# A yearly observation file is named after its year, e.g. 1972.csv or 1972.csv.gz.
+YEAR_FILE_PATTERN = r"^([0-9]{4})[.]csv([.]gz)?$"
+
+
+def read_observation_csv(spark: SparkSession, paths: str | Sequence[str], drop_flagged: bool = False) -> DataFrame:
+    """Raw readings from headerless daily observation CSV files, in the columns of the
+    reading table.
+
+    `file_year` is the year in the file name (`<year>.csv`), or the year of the row's own
+    date for files not named after a year; `loaded_at` is the file's modification time.
+    Every field is read as text, so nothing is lost to parsing here; lines with fewer
+    fields get nulls. With `drop_flagged`, rows with a quality flag are left out.
+    """
+    df = spark.read.schema(OBSERVATION_CSV_SCHEMA).option("header", False).option("mode", "PERMISSIVE").csv(
+        [paths] if isinstance(paths, str) else list(paths)
+    )
+    named = F.regexp_extract(F.col("_metadata.file_name"), YEAR_FILE_PATTERN, 1)
+    file_year = F.coalesce(F.when(named != "", named.cast("int")), F.year(parse_day("obs_date")))
+    raw = df.select(
+        F.trim("station_id").alias("station_id"),
+        file_year.alias("file_year"),
+        "obs_date", "element", "raw_value",
+        *[F.when(F.trim(c) != "", F.col(c)).alias(c) for c in ("mflag", "qflag", "sflag", "obs_time")],
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+    )
+    if drop_flagged:
+        raw = raw.where(F.col("qflag").isNull())
+    return raw
+
+
+def read_year_csv(
+    spark: SparkSession, roots: str | Sequence[str], years: Iterable[int], drop_flagged: bool = False
+) -> DataFrame:
+    """Typed readings of the chosen `<year>.csv` files from one or more folders, in one
+    scan; each row's year is the year of its file."""
+    folders = [roots] if isinstance(roots, str) else list(roots)
+    paths = [f"{root.rstrip('/')}/{int(y)}.csv" for root in folders for y in years]
+    return typed_readings(read_observation_csv(spark, paths, drop_flagged))
+
+
 def typed_readings(raw: DataFrame) -> DataFrame:
     """Type raw rows: year from the file, date from `yyyyMMdd`, value from the trimmed text.
 

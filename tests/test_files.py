@@ -114,3 +114,29 @@ def test_flatten_grid_keeps_every_cell(spark):
     ]
     values = sorted((v.lat, v.lon, v.prcp) for v in grid_values(grid).collect())
     assert values == [(0.0, 1.0, 2.0), (10.0, 1.0, 1.0)]
+
+
+def test_observation_csv_files_take_their_year_from_the_name(spark, scratch_dir):
+    from stationkit.sources.readings import read_observation_csv, read_year_csv
+
+    lines = {
+        "1972.csv": ["XC000000001,19720105,TMAX,105,,,S,0700", "XC000000001,19730102,TMAX, 12,,G,,"],
+        "2022.csv": ["XC000000001,20220105,TMAX,x,,,,", "XC000000001,20220106,TMIN,-9999,T,,,"],
+        "misc.csv": ["XC000000002,19990101,PRCP,3,,,,", "XC000000002,bad,PRCP,4"],
+    }
+    for name, rows in lines.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(rows) + "\n")
+    typed = read_year_csv(spark, scratch_dir, [1972, 2022]).collect()
+    got = sorted((r.year, str(r.date), r.element, r.value, r.qflag) for r in typed)
+    assert got == [
+        (1972, "1972-01-05", "TMAX", 105.0, None),
+        (1972, "1973-01-02", "TMAX", 12.0, "G"),
+        (2022, "2022-01-05", "TMAX", None, None),
+        (2022, "2022-01-06", "TMIN", -9999.0, None),
+    ]
+    assert all(r.loaded_at is not None for r in typed)
+    misc = read_observation_csv(spark, os.path.join(scratch_dir, "misc.csv")).collect()
+    assert sorted(((r.file_year, r.obs_date) for r in misc), key=repr) == [(1999, "19990101"), (None, "bad")]
+    unflagged = read_year_csv(spark, scratch_dir, [1972], drop_flagged=True).collect()
+    assert [r.value for r in unflagged] == [105.0]
