@@ -250,9 +250,14 @@ GROUP BY t.station_id, element
 """
 
 # First n readings per element-year by station, date and value (nulls first).
-CAPPED_READINGS_SQL = with_ctes(TYPED_READINGS_SQL) + f"""
+def capped_readings_sql(n: int) -> str:
+    """The first n readings per element and year, by station, date and value (nulls first)."""
+    return with_ctes(TYPED_READINGS_SQL) + f"""
 SELECT station_id, year, date, element, value FROM (
   SELECT *, row_number() OVER (PARTITION BY element, year
             ORDER BY station_id NULLS FIRST, date NULLS FIRST, value NULLS FIRST) AS rn
-  FROM typed) WHERE rn <= {DEFAULT_ROW_CAP}
+  FROM typed) WHERE rn <= {int(n)}
 """
+
+
+CAPPED_READINGS_SQL = capped_readings_sql(DEFAULT_ROW_CAP)

@@ -89,3 +89,10 @@ def test_flagship_has_both_elements_and_both_directions(spark, data_root):
             assert (r.direction, r.color) == ("increase", "#FF0000")
         elif r.delta < 0:
             assert (r.direction, r.color) == ("decrease", "#0000FF")
+
+
+@pytest.mark.parametrize("n", [1, 250, 4000])
+def test_row_cap_cuts_like_a_window_ranking(spark, duck_views, data_root, n):
+    got = table_jobs.capped_readings(spark, scale_dir(data_root, "0.01"), n).collect()
+    res = duck_views("0.01").execute(table_jobs.capped_readings_sql(n))
+    assert _rows(got) == _rows(res.fetchall())
