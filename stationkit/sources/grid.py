@@ -14,20 +14,23 @@ def flatten_grid(grid: DataFrame) -> DataFrame:
     """One row per slab row and cell: tile_id, time, lat_index, lon_index, lat, lon, prcp.
 
     Indices count from 0 in storage order. Null cells stay null, the fill value is kept,
-    and a cell missing because an inner array is short is null.
+    and a cell missing because an inner array is short is null. Each latitude is
+    exploded together with its own row of values, so an intermediate row carries one row
+    of the field, not the whole slab.
     """
     by_lat = grid.select(
-        "tile_id", "time", "lon", "prcp", F.posexplode("lat").alias("lat_index", "lat")
-    )
+        "tile_id", "time", "lon", F.size("lat").alias("n_lat"),
+        F.posexplode(F.arrays_zip(F.col("lat").alias("lat"), F.col("prcp").alias("row"))).alias("lat_index", "cell_row"),
+    ).where(F.col("lat_index") < F.col("n_lat"))
     cells = by_lat.select(
-        "tile_id", "time", "lat_index", "lat", "prcp", F.posexplode("lon").alias("lon_index", "lon")
+        "tile_id", "time", "lat_index", F.col("cell_row.lat").alias("lat"), F.col("cell_row.row").alias("row"),
+        F.posexplode("lon").alias("lon_index", "lon"),
     )
-    value = F.try_element_at(F.try_element_at(F.col("prcp"), F.col("lat_index") + 1), F.col("lon_index") + 1)
     return cells.select(
         "tile_id", "time",
         F.col("lat_index").cast("int").alias("lat_index"),
         F.col("lon_index").cast("int").alias("lon_index"),
-        "lat", "lon", value.alias("prcp"),
+        "lat", "lon", F.try_element_at(F.col("row"), F.col("lon_index") + 1).alias("prcp"),
     )
 
 

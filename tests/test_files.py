@@ -140,3 +140,12 @@ def test_observation_csv_files_take_their_year_from_the_name(spark, scratch_dir)
     assert sorted(((r.file_year, r.obs_date) for r in misc), key=repr) == [(1999, "19990101"), (None, "bad")]
     unflagged = read_year_csv(spark, scratch_dir, [1972], drop_flagged=True).collect()
     assert [r.value for r in unflagged] == [105.0]
+
+
+def test_flatten_grid_with_missing_and_extra_value_rows(spark):
+    short = (2, dt.date(2020, 6, 1), [5.0, 6.0, 7.0], [1.0, 2.0], [[1.0, 2.0]])
+    extra = (3, dt.date(2020, 6, 1), [5.0], [1.0], [[9.0], [8.0]])
+    cells = flatten_grid(spark.createDataFrame([short, extra], GRID_SCHEMA)).collect()
+    got = sorted((c.tile_id, c.lat_index, c.lon_index, c.prcp) for c in cells if c.tile_id == 2)
+    assert got == [(2, 0, 0, 1.0), (2, 0, 1, 2.0), (2, 1, 0, None), (2, 1, 1, None), (2, 2, 0, None), (2, 2, 1, None)]
+    assert [(c.lat, c.lon, c.prcp) for c in cells if c.tile_id == 3] == [(5.0, 1.0, 9.0)]
