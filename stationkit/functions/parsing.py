@@ -6,7 +6,9 @@ code generation; nothing here calls Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
@@ -45,3 +47,23 @@ def parse_day(c: str | Column) -> Column:
 def fixed_field(line: str | Column, first: int, last: int) -> Column:
     """Characters `first`..`last` (1-based, inclusive) of a fixed-width line, trimmed."""
     return F.trim(F.substring(_col(line), first, last - first + 1))
+
+
+def fixed_width_columns(
+    lines: DataFrame, layout: Mapping[str, tuple[int, int, str]], line: str = "line"
+) -> DataFrame:
+    """Slice a one-column text table by position into typed columns.
+
+    `layout` maps a column name to (first, last, kind): 1-based inclusive positions and
+    "string" (trimmed text) or "double" (a decimal number, null if it is not one).
+    """
+    cols = []
+    for name, (first, last, kind) in layout.items():
+        text = fixed_field(line, first, last)
+        if kind == "double":
+            cols.append(parse_decimal(text).alias(name))
+        elif kind == "string":
+            cols.append(text.alias(name))
+        else:
+            raise ValueError(f"unknown column kind {kind!r} for {name}")
+    return lines.select(*cols)

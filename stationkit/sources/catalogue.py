@@ -98,6 +98,9 @@ def catalogue_problems(lines: DataFrame) -> DataFrame:
     return bad.unionByName(ambiguous)
 
 
-def read_catalogue(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Load and parse a station catalogue in one call."""
-    return parse_catalogue(load_station_lines(spark, path), strict=strict)
+def read_stations(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """Load and parse a station catalogue in one call. `on_error="drop"` skips bad lines;
+    `on_error="fail"` fails the job on the first bad line, naming it."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parse_catalogue(load_station_lines(spark, path), strict=on_error == "fail")

@@ -77,7 +77,7 @@ OBSERVATION_CSV_SCHEMA = T.StructType(
 YEAR_FILE_PATTERN = r"^([0-9]{4})[.]csv([.]gz)?$"
 
 
-def read_observation_csv(spark: SparkSession, paths: str | Sequence[str], drop_flagged: bool = False) -> DataFrame:
+def read_observations(spark: SparkSession, paths: str | Sequence[str], drop_flagged: bool = False) -> DataFrame:
     """Raw readings from headerless daily observation CSV files, in the columns of the
     reading table.
 
@@ -103,14 +103,14 @@ def read_observation_csv(spark: SparkSession, paths: str | Sequence[str], drop_f
     return raw
 
 
-def read_year_csv(
+def read_years(
     spark: SparkSession, roots: str | Sequence[str], years: Iterable[int], drop_flagged: bool = False
 ) -> DataFrame:
     """Typed readings of the chosen `<year>.csv` files from one or more folders, in one
     scan; each row's year is the year of its file."""
     folders = [roots] if isinstance(roots, str) else list(roots)
     paths = [f"{root.rstrip('/')}/{int(y)}.csv" for root in folders for y in years]
-    return typed_readings(read_observation_csv(spark, paths, drop_flagged))
+    return typed_readings(read_observations(spark, paths, drop_flagged))
 
 
 def typed_readings(raw: DataFrame) -> DataFrame:

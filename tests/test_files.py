@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from conftest import catalogue_line, raw_frame
 from stationkit.plans.period_analyses import export_change_csv
-from stationkit.sources.catalogue import read_catalogue
+from stationkit.sources.catalogue import read_stations
 from stationkit.sources.export import read_csv, write_csv
 from stationkit.sources.grid import flatten_grid, grid_values
 from stationkit.sources.readings import ingest_readings, load_raw_readings, read_year_files, typed_readings
@@ -63,10 +63,10 @@ def test_catalogue_from_text_file(spark, scratch_dir):
         f.write(catalogue_line("XB000000001", -33.5, 151.25, 20.0, "HARBOUR") + "\n")
         f.write(catalogue_line("XB000000002", 60.0, 10.0, 0.0, "ÅSEN") + "\n")
         f.write("XB000000003   short\n")
-    got = {r.station_id: r.name for r in read_catalogue(spark, path).collect()}
+    got = {r.station_id: r.name for r in read_stations(spark, path).collect()}
     assert got == {"XB000000001": "HARBOUR", "XB000000002": "ÅSEN"}
     with pytest.raises(Exception):
-        read_catalogue(spark, path, strict=True).collect()
+        read_stations(spark, path, on_error="fail").collect()
 
 
 def test_csv_round_trip_with_nulls_and_metric_folders(spark, scratch_dir):
@@ -117,7 +117,7 @@ def test_flatten_grid_keeps_every_cell(spark):
 
 
 def test_observation_csv_files_take_their_year_from_the_name(spark, scratch_dir):
-    from stationkit.sources.readings import read_observation_csv, read_year_csv
+    from stationkit.sources.readings import read_observations, read_years
 
     lines = {
         "1972.csv": ["XC000000001,19720105,TMAX,105,,,S,0700", "XC000000001,19730102,TMAX, 12,,G,,"],
@@ -127,7 +127,7 @@ def test_observation_csv_files_take_their_year_from_the_name(spark, scratch_dir)
     for name, rows in lines.items():
         with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as f:
             f.write("\n".join(rows) + "\n")
-    typed = read_year_csv(spark, scratch_dir, [1972, 2022]).collect()
+    typed = read_years(spark, scratch_dir, [1972, 2022]).collect()
     got = sorted((r.year, str(r.date), r.element, r.value, r.qflag) for r in typed)
     assert got == [
         (1972, "1972-01-05", "TMAX", 105.0, None),
@@ -136,9 +136,9 @@ def test_observation_csv_files_take_their_year_from_the_name(spark, scratch_dir)
         (2022, "2022-01-06", "TMIN", -9999.0, None),
     ]
     assert all(r.loaded_at is not None for r in typed)
-    misc = read_observation_csv(spark, os.path.join(scratch_dir, "misc.csv")).collect()
+    misc = read_observations(spark, os.path.join(scratch_dir, "misc.csv")).collect()
     assert sorted(((r.file_year, r.obs_date) for r in misc), key=repr) == [(1999, "19990101"), (None, "bad")]
-    unflagged = read_year_csv(spark, scratch_dir, [1972], drop_flagged=True).collect()
+    unflagged = read_years(spark, scratch_dir, [1972], drop_flagged=True).collect()
     assert [r.value for r in unflagged] == [105.0]
 
 
