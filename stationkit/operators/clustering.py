@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 20_220_101
@@ -60,8 +60,9 @@ def value_zones(
     order = sorted(range(len(centres)), key=lambda i: centres[i][0])
     mapping = F.create_map(*[x for rank, i in enumerate(order) for x in (F.lit(i), F.lit(rank))])
     zoned = labelled.withColumn("cluster", mapping[F.col("cluster")].cast("int"))
-    sizes = zoned.groupBy("cluster").agg(F.count("*").alias("n_stations"))
-    return zoned.join(F.broadcast(sizes), "cluster")
+    # A zone's size is a count over the zone's stations; one window partition holds at
+    # most the stations of one zone.
+    return zoned.withColumn("n_stations", F.count("*").over(Window.partitionBy("cluster")))
 
 
 def cluster_sizes(assignments: DataFrame) -> DataFrame:
