@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 from conftest import scale_dir
 from stationkit.plans.period_analyses import temperature_period_change, tmax_period_histogram
@@ -44,3 +45,20 @@ def test_histograms_are_one_aggregate_over_one_scan(spark, data_root):
         plan = _plan(df)
         assert len(_reading_scans(plan)) == 1, plan
         assert "EvalPython" not in plan
+
+
+def test_year_partitioned_table_prunes_partitions_and_gives_the_same_rows(spark, data_root, scratch_dir):
+    import shutil
+
+    source = scale_dir(data_root, "0.001")
+    target = os.path.join(scratch_dir, "partitioned")
+    os.makedirs(target)
+    spark.read.parquet(f"{source}/daily_readings.parquet").write.partitionBy("file_year").parquet(
+        f"{target}/daily_readings.parquet"
+    )
+    shutil.copy(f"{source}/station_lines.parquet", f"{target}/station_lines.parquet")
+    here = temperature_period_change(spark, target)
+    plan = _plan(here)
+    (scan,) = _reading_scans(plan)
+    assert "PartitionFilters" in scan and "file_year" in scan.split("PartitionFilters")[1].splitlines()[0]
+    assert sorted(here.collect()) == sorted(temperature_period_change(spark, source).collect())
