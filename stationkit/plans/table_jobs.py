@@ -41,7 +41,7 @@ from stationkit.sizing import broadcast_if_small, new_table_path
 from stationkit.sources.catalogue import classify_lines, load_station_lines
 from stationkit.sources.readings import PERIOD_YEARS, TYPED_COLUMNS, ingest_readings
 
-# The reference's cap on readings per element-year.
+# The established cap on readings per element-year, applied only on request.
 DEFAULT_ROW_CAP = 10_000_000
 HOT_DAY_YEARS = (2018, 2019, 2020, 2021, 2022)
 

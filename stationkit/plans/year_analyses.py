@@ -27,8 +27,8 @@ from stationkit.sources.readings import PAST_YEARS, PERIOD_YEARS, PRESENT_YEARS
 PAST_YEAR = 1972
 PRESENT_YEAR = 2022
 EARLY_YEAR = 1952
-# Histogram of paired mean TMIN: the reference's "below -16" row tests below -14, so the
-# first two bins overlap; then 2° bins from -16 to 28.
+# Histogram of paired mean TMIN: a first bin below -14 (labelled "below -16" in the
+# established report, which overlaps the next bin), then 2° bins from -16 to 28.
 TMIN_YEAR_BINS = [(None, -14.0)] + even_bins(-16.0, 2.0, 22)
 # Band cuts of the paired diurnal range, °C.
 DIURNAL_YEAR_BAND_CUTS = (5.0, 15.0)
@@ -181,7 +181,7 @@ def _precip_long(spark: SparkSession, data_dir: str, scale, years) -> DataFrame:
 
 
 def _times_ten(m):
-    """The reference's aridity scale: mean raw tenths × 10."""
+    """The ×10 aridity scale of the established report: mean raw tenths × 10."""
     return m * F.lit(10.0)
 
 
