@@ -39,7 +39,13 @@ from stationkit.plans.common import (
 )
 from stationkit.sizing import broadcast_if_small, new_table_path
 from stationkit.sources.catalogue import classify_lines, load_station_lines
-from stationkit.sources.readings import PERIOD_YEARS, TYPED_COLUMNS, ingest_readings
+from stationkit.sources.readings import (
+    PERIOD_YEARS,
+    TYPED_COLUMNS,
+    ingest_readings,
+    quality_report_path,
+    typed_readings,
+)
 
 # The established cap on readings per element-year, applied only on request.
 DEFAULT_ROW_CAP = 10_000_000
@@ -83,9 +89,13 @@ def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation summary per file year and element, written as a table and returned."""
-    path = new_table_path(spark, "reading_quality_report")
-    quality_report(raw_readings(spark, data_dir)).write.parquet(path)
+    """Ingest the readings, then write their validation summary per file year and element
+    as a table beside the ingested one (`<table>_quality_report`); returns the report."""
+    base = new_table_path(spark, "readings")
+    raw = raw_readings(spark, data_dir)
+    ingest_readings(typed_readings(raw), base, base + "_quarantine")
+    path = quality_report_path(base)
+    quality_report(raw).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -161,3 +161,8 @@ def ingest_readings(typed: DataFrame, table_path: str, quarantine_path: str) ->
         else:
             spark.conf.set(writer_conf, previous)
     return spark.read.parquet(table_path).select(*TYPED_COLUMNS, "valid")
+
+
+def quality_report_path(table_path: str) -> str:
+    """Where the validation report of an ingested table lives: a folder beside it."""
+    return f"{table_path.rstrip('/')}_quality_report"
