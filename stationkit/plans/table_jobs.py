@@ -38,7 +38,7 @@ from stationkit.plans.common import (
     with_ctes,
 )
 from stationkit.sizing import broadcast_if_small, new_table_path
-from stationkit.sources.catalogue import classify_lines, load_station_lines
+from stationkit.sources.catalogue import catalogue_problems, classify_lines, load_station_lines, parse_catalogue
 from stationkit.sources.readings import (
     PERIOD_YEARS,
     TYPED_COLUMNS,
@@ -64,9 +64,18 @@ def read_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir, PERIOD_YEARS).select(*TYPED_COLUMNS)
 
 
-def parse_station_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed station table: one row per code with exactly one distinct good line."""
-    return stations(spark, data_dir)
+def parse_station_catalogue(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed station table: one row per code with exactly one distinct good line.
+
+    The problems (each bad line with its text and reason, and the lines of ambiguous
+    codes) are written as a report table under the shared folder; with `strict=True` the
+    job fails on the first bad line instead.
+    """
+    lines = load_station_lines(spark, catalogue_path(data_dir))
+    parsed = parse_catalogue(lines, strict=strict)
+    if not strict:
+        catalogue_problems(lines).write.mode("overwrite").parquet(new_table_path(spark, "catalogue_problems"))
+    return parsed
 
 
 def station_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
