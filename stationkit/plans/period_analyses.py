@@ -161,6 +161,29 @@ def period_change_by_latitude_band(spark: SparkSession, data_dir: str) -> DataFr
     return direction_counts(banded, by=("metric", "band_lo"), extra=[F.avg("delta").alias("mean_delta")])
 
 
+# Elevation bands of the elevation summary, in metres; -999.9 marks an unknown elevation.
+ELEVATION_BAND_M = 500.0
+UNKNOWN_ELEVATION = -999.9
+
+
+def period_change_by_elevation_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warming and cooling counts of the period change per 500 m elevation band.
+
+    `band_lo` is the band's lower edge in metres; stations of unknown elevation form the
+    band with a null `band_lo`.
+    """
+    typed = readings(spark, data_dir, PERIOD_YEARS)
+    change = with_change(
+        attach_stations(period_change(typed, TEMPERATURE_ELEMENTS), stations(spark, data_dir), columns=("elev",))
+    )
+    band = F.when(
+        F.col("elev") != F.lit(UNKNOWN_ELEVATION),
+        (F.floor(F.col("elev") / F.lit(ELEVATION_BAND_M)) * F.lit(int(ELEVATION_BAND_M))).cast("int"),
+    )
+    banded = change.withColumn("band_lo", band)
+    return direction_counts(banded, by=("metric", "band_lo"), extra=[F.avg("delta").alias("mean_delta")])
+
+
 def cohort_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-year mean TMAX and TMIN over each element's fixed cohort, stations weighing equally."""
     typed = readings(spark, data_dir, PERIOD_YEARS)
@@ -360,6 +383,17 @@ SELECT metric, CAST(floor(lat / 10) * 10 AS INTEGER) AS band_lo, count(*) AS n_s
 FROM change WHERE metric IN ('TMAX', 'TMIN') GROUP BY 1, 2
 """
 
+# Flagship counts per 500 m elevation band; unknown elevation is its own band.
+PERIOD_CHANGE_BY_ELEVATION_BAND_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _YEARLY_WIDE_SQL) + """
+SELECT ch.metric,
+       CASE WHEN c.elev <> -999.9 THEN CAST(floor(c.elev / 500) * 500 AS INTEGER) END AS band_lo,
+       count(*) AS n_stations, count_if(present - past > 0) AS n_increase,
+       count_if(present - past < 0) AS n_decrease, count_if(present - past = 0) AS n_unchanged,
+       avg(present - past) AS mean_delta
+FROM change ch JOIN catalogue c USING (station_id)
+WHERE ch.metric IN ('TMAX', 'TMIN') GROUP BY 1, 2
+"""
+
 # Network mean per year over each element's complete cohort.
 COHORT_YEARLY_MEANS_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _YEARLY_WIDE_SQL) + """
 SELECT ym.element, ym.year, count(ym.y) AS n_stations, avg(ym.y) / 10 AS mean_value

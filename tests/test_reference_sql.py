@@ -17,7 +17,7 @@ PERIOD = [
     "temperature_period_change", "temperature_period_change_screened", "precipitation_period_change",
     "tmax_period_histogram", "tmax_period_histogram_closed", "diurnal_period_bands",
     "diurnal_period_histogram", "diurnal_period_change", "diurnal_level_map",
-    "period_change_by_latitude_band", "cohort_yearly_means", "pooled_period_mean",
+    "period_change_by_latitude_band", "period_change_by_elevation_band", "cohort_yearly_means", "pooled_period_mean",
     "pooled_temperature_period_change", "export_period_change_csv", "station_warming_trend",
 ]
 YEAR = [
