@@ -39,6 +39,7 @@ def fit_aggregates(y: Column, s: Column, c: Column, doy: Column, prefix: str = "
     sv, cv, dv = F.when(keep, s), F.when(keep, c), F.when(keep, doy)
     return [
         F.count(y).alias(f"{prefix}n"),
+        # distinct days of year: at most 366 per group, whatever the group's size
         F.size(F.collect_set(dv)).alias(f"{prefix}days"),
         F.var_pop(sv).alias(f"{prefix}vss"),
         F.var_pop(cv).alias(f"{prefix}vcc"),
