@@ -32,10 +32,11 @@ def strip_text(c: str | Column) -> Column:
 def parse_decimal(c: str | Column) -> Column:
     """Text read as a decimal number after stripping white space; null if it is not one.
 
-    The sentinel -9999 stays the number -9999.
+    The sentinel -9999 stays the number -9999, and -0 reads as 0.
     """
     text = strip_text(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+    # Adding 0.0 turns -0 into 0, so equal numbers are also equal values everywhere.
+    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double") + F.lit(0.0))
 
 
 def parse_day(c: str | Column) -> Column:

@@ -49,7 +49,7 @@ TYPED_READINGS_SQL = f"""typed AS (
               THEN CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) END AS date,
          element,
          CASE WHEN regexp_full_match(trim(raw_value, {_WS}), {_DEC})
-              THEN CAST(trim(raw_value, {_WS}) AS DOUBLE) END AS value,
+              THEN CAST(trim(raw_value, {_WS}) AS DOUBLE) + 0.0 END AS value,
          mflag, qflag, sflag, obs_time, timezone('UTC', loaded_at) AS loaded_at,
          obs_date, raw_value, file_year
   FROM daily_readings
@@ -66,8 +66,8 @@ CATALOGUE_SQL = f"""cat_lines AS (
   WHERE length(line) >= 71 AND regexp_full_match(lat_t, {_DEC})
     AND regexp_full_match(lon_t, {_DEC}) AND regexp_full_match(elev_t, {_DEC})
 ), catalogue AS (
-  SELECT station_id, CAST(lat_t AS DOUBLE) AS lat, CAST(lon_t AS DOUBLE) AS lon,
-         CAST(elev_t AS DOUBLE) AS elev, name
+  SELECT station_id, CAST(lat_t AS DOUBLE) + 0.0 AS lat, CAST(lon_t AS DOUBLE) + 0.0 AS lon,
+         CAST(elev_t AS DOUBLE) + 0.0 AS elev, name
   FROM cat_good
   WHERE station_id IN (SELECT station_id FROM cat_good GROUP BY station_id HAVING count(*) = 1)
 )"""

@@ -31,10 +31,11 @@ from stationkit.sources.readings import PAST_YEARS, PERIOD_YEARS, PRESENT_YEARS,
 
 
 def test_decimal_text(spark):
-    texts = [" 12", "12.0", "-9999", "1O5", "x", "T", "", "   ", "1e5", "NaN", "1.5d", ".5", "+7", None]
+    texts = [" 12", "12.0", "-9999", "1O5", "x", "T", "", "   ", "1e5", "NaN", "1.5d", ".5", "+7", None, "-0"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(parse_decimal("t").alias("v")).collect()]
-    assert got == [12.0, 12.0, -9999.0, None, None, None, None, None, None, None, None, 0.5, 7.0, None]
+    assert got == [12.0, 12.0, -9999.0, None, None, None, None, None, None, None, None, 0.5, 7.0, None, 0.0]
+    assert str(got[-1]) == "0.0"
 
 
 def test_calendar_day_text(spark):
