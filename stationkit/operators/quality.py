@@ -64,11 +64,19 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 
 def station_year_coverage(typed: DataFrame) -> DataFrame:
-    """Per station, year and element: rows, values, distinct valid days, first and last date."""
-    return typed.groupBy("station_id", "year", "element").agg(
-        F.count("*").alias("n_rows"),
-        F.count("value").alias("n_values"),
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("date"))).alias("n_days"),
+    """Per station, year and element: rows, values, distinct valid days, first and last date.
+
+    Rows are first combined per day (which folds repeated copies map-side), then per
+    station-year; a day counts as valid when one of its rows has a value.
+    """
+    key = ["station_id", "year", "element"]
+    per_day = typed.groupBy(*key, "date").agg(
+        F.count("*").alias("rows"), F.count("value").alias("values")
+    )
+    return per_day.groupBy(*key).agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("values").alias("n_values"),
+        F.count_if(F.col("date").isNotNull() & (F.col("values") > 0)).alias("n_days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
