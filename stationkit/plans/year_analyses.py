@@ -20,8 +20,9 @@ from stationkit.operators.distributions import (
 )
 from stationkit.operators.layers import COMPARISON_COLUMNS, attach_stations, direction, direction_color
 from stationkit.operators.pairing import paired_day_stats, paired_in_all, paired_years_wide
+from stationkit.operators.periods import screen_readings
 from stationkit.operators.yearly import element_years_wide, fold_sum, mean_col, present_in_all
-from stationkit.plans.common import CATALOGUE_SQL, TYPED_READINGS_SQL, readings, stations, with_ctes
+from stationkit.plans.common import CATALOGUE_SQL, TYPED_READINGS_SQL, raw_readings, readings, stations, with_ctes
 from stationkit.sources.readings import PAST_YEARS, PERIOD_YEARS, PRESENT_YEARS
 
 PAST_YEAR = 1972
@@ -150,6 +151,32 @@ def diurnal_paired_period_change(spark: SparkSession, data_dir: str) -> DataFram
     ).select(*COMPARISON_COLUMNS)
 
 
+def paired_day_screened_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired-day change of TMAX, TMIN and daily range, 1972 against 2022, after removing
+    flagged readings, sentinels, unreadable dates or values and exact repeated rows.
+
+    One row per metric and catalogued station with screened paired days in both years:
+    past and present pair means in °C, delta, direction and colour.
+    """
+    years = [PAST_YEAR, PRESENT_YEAR]
+    typed = screen_readings(raw_readings(spark, data_dir, years))
+    wide = paired_years_wide(paired_day_stats(typed, years), years).where(paired_in_all(years))
+    cmp = attach_stations(wide, stations(spark, data_dir))
+    parts = ", ".join(
+        f"'{m.upper()}', {m}_{PAST_YEAR}, {m}_{PRESENT_YEAR}" for m in ("tmax", "tmin", "dtr")
+    )
+    long = cmp.selectExpr("station_id", "name", "lat", "lon", f"stack(3, {parts}) as (metric, p, q)")
+    delta = (F.col("q") - F.col("p")) / F.lit(10.0)
+    return long.select(
+        "station_id", "name", "lat", "lon", "metric",
+        (F.col("p") / F.lit(10.0)).alias("past"),
+        (F.col("q") / F.lit(10.0)).alias("present"),
+        delta.alias("delta"),
+        direction(delta).alias("direction"),
+        direction_color(delta).alias("color"),
+    )
+
+
 def _precip_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort stations with PRCP in both years, with the yearly mean PRCP (tenths of mm)."""
     typed = readings(spark, data_dir, [PAST_YEAR, PRESENT_YEAR])
@@ -384,3 +411,21 @@ MEAN_ANNUAL_TOTAL_SQL = with_ctes(TYPED_READINGS_SQL) + """
 SELECT station_id, coalesce(sum(value), 0) / 10 / 5 AS total, count(DISTINCT year) AS n_years
 FROM typed WHERE element = 'PRCP' AND year BETWEEN 1972 AND 1976 GROUP BY station_id
 """
+
+
+# Screened paired-day change of TMAX, TMIN and range, 1972 against 2022.
+PAIRED_DAY_SCREENED_YEAR_CHANGE_SQL = f"""WITH screened_raw AS (
+  SELECT DISTINCT * FROM daily_readings
+), {TYPED_READINGS_SQL.replace("FROM daily_readings", "FROM screened_raw")},
+{CATALOGUE_SQL}, ok AS (
+  SELECT * FROM typed WHERE qflag IS NULL AND value IS NOT NULL AND value <> -9999 AND date IS NOT NULL
+), {_pairs_sql([1972, 2022]).replace("FROM typed x JOIN typed n", "FROM ok x JOIN ok n")},
+{_cmp_sql(1972, 2022)}
+SELECT station_id, name, lat, lon, metric, p / 10 AS past, q / 10 AS present, (q - p) / 10 AS delta,
+       CASE WHEN (q - p) / 10 > 0 THEN 'increase' WHEN (q - p) / 10 < 0 THEN 'decrease'
+            WHEN (q - p) / 10 = 0 THEN 'unchanged' END AS direction,
+       CASE WHEN (q - p) / 10 > 0 THEN '#FF0000' WHEN (q - p) / 10 < 0 THEN '#0000FF' END AS color
+FROM (SELECT station_id, name, lat, lon, 'TMAX' AS metric, tmax_p AS p, tmax_q AS q FROM cmp
+      UNION ALL SELECT station_id, name, lat, lon, 'TMIN', tmin_p, tmin_q FROM cmp
+      UNION ALL SELECT station_id, name, lat, lon, 'DTR', dtr_p, dtr_q FROM cmp)
+"""

@@ -23,7 +23,7 @@ PERIOD = [
 YEAR = [
     "tmax_year_change_counts", "tmin_year_change_counts", "diurnal_year_change_counts",
     "tmax_year_change_map", "tmin_year_change_map", "tmin_year_histogram", "diurnal_year_bands",
-    "band_members", "diurnal_paired_period_change", "precipitation_decline",
+    "band_members", "diurnal_paired_period_change", "paired_day_screened_year_change", "precipitation_decline",
     "arid_stations_both_years", "arid_stations_past", "semiarid_stations_past",
     "arid_stations_annual_mm", "mean_annual_total",
 ]
