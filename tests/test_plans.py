@@ -62,3 +62,19 @@ def test_year_partitioned_table_prunes_partitions_and_gives_the_same_rows(spark,
     (scan,) = _reading_scans(plan)
     assert "PartitionFilters" in scan and "file_year" in scan.split("PartitionFilters")[1].splitlines()[0]
     assert sorted(here.collect()) == sorted(temperature_period_change(spark, source).collect())
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from stationkit.sizing import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(50).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = _plan(big.join(broadcast_if_small(side, max_rows=100), "k"))
+        beyond = _plan(big.join(broadcast_if_small(side, max_rows=10), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
