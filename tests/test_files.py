@@ -149,3 +149,27 @@ def test_flatten_grid_with_missing_and_extra_value_rows(spark):
     got = sorted((c.tile_id, c.lat_index, c.lon_index, c.prcp) for c in cells if c.tile_id == 2)
     assert got == [(2, 0, 0, 1.0), (2, 0, 1, 2.0), (2, 1, 0, None), (2, 1, 1, None), (2, 2, 0, None), (2, 2, 1, None)]
     assert [(c.lat, c.lon, c.prcp) for c in cells if c.tile_id == 3] == [(5.0, 1.0, 9.0)]
+
+
+def test_grid_period_change_and_monthly_means(spark):
+    from stationkit.operators.grids import cell_period_change, monthly_area_mean
+
+    rows = [
+        # one tile stored north to south; 1972 delivered twice, a fill value and a null cell
+        (7, dt.date(1972, 1, 1), [20.0, 10.0], [5.0], [[2.0], [-9999.0]]),
+        (7, dt.date(1972, 1, 1), [20.0, 10.0], [5.0], [[2.0], [-9999.0]]),
+        (7, dt.date(1973, 2, 1), [20.0, 10.0], [5.0], [[4.0], [1.0]]),
+        (7, dt.date(2020, 1, 1), [20.0, 10.0], [5.0], [[5.0], [None]]),
+        (7, dt.date(1990, 1, 1), [20.0, 10.0], [5.0], [[9.0], [9.0]]),  # outside both periods
+    ]
+    grid = spark.createDataFrame(rows, GRID_SCHEMA)
+    values = grid_values(grid)
+    change = {(r.lat, r.lon): r for r in cell_period_change(values).collect()}
+    north, south = change[(20.0, 5.0)], change[(10.0, 5.0)]
+    assert (north.n_past, north.past, north.n_present, north.present, north.delta) == (2, 3.0, 1, 5.0, 2.0)
+    assert (south.n_past, south.past, south.n_present, south.present) == (1, 1.0, 0, None)
+    monthly = {r.time.isoformat(): r for r in monthly_area_mean(grid, values).collect()}
+    assert (monthly["1972-01-01"].n_cells, monthly["1972-01-01"].mean_prcp) == (1, 2.0)
+    assert (monthly["1973-02-01"].n_cells, monthly["1973-02-01"].mean_prcp) == (2, 2.5)
+    assert (monthly["2020-01-01"].n_cells, monthly["2020-01-01"].mean_prcp) == (1, 5.0)
+    assert len(monthly) == 4

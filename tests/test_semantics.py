@@ -236,3 +236,26 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(period_change(typed_readings(raw.repartition(1)), ["TMIN"]).collect())
     many = sorted(period_change(typed_readings(raw.repartition(7)), ["TMIN"]).collect())
     assert one == many
+
+
+def test_elevation_bands_on_hand_built_tables(spark, scratch_dir):
+    import os
+
+    from stationkit.plans.period_analyses import period_change_by_elevation_band
+
+    rows = []
+    for st, past, present in (("E1", "100", "120"), ("E2", "200", "150"), ("E3", "50", "80")):
+        rows += _year_rows(st, "TMAX", {y: [past if y in PAST_YEARS else present] for y in PERIOD_YEARS})
+    raw_frame(spark, rows).write.parquet(os.path.join(scratch_dir, "daily_readings.parquet"))
+    lines = [
+        catalogue_line("E1", 10.0, 10.0, 120.0, "LOW"),
+        catalogue_line("E2", 10.0, 10.0, 1800.0, "HIGH"),
+        catalogue_line("E3", 10.0, 10.0, -999.9, "UNKNOWN HEIGHT"),
+    ]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(
+        os.path.join(scratch_dir, "station_lines.parquet")
+    )
+    got = {r.band_lo: r for r in period_change_by_elevation_band(spark, scratch_dir).collect()}
+    assert sorted(got, key=repr) == [0, 1500, None]
+    assert (got[0].n_increase, got[1500].n_decrease, got[None].n_increase) == (1, 1, 1)
+    assert got[1500].mean_delta == pytest.approx(-5.0)
