@@ -93,3 +93,22 @@ def test_zones_are_numbered_by_ascending_centre(spark):
     df = spark.createDataFrame([(f"S{i}", v) for i, v in enumerate(values)], "station_id string, t double").coalesce(1)
     zones = {r.t: (r.cluster, r.n_stations) for r in value_zones(df, "t", k=3, seed=3).collect()}
     assert zones[1.0] == (0, 3) and zones[10.0] == (1, 2) and zones[20.0] == (2, 4)
+
+
+def test_yearly_trend_matches_polyfit(spark):
+    from stationkit.operators.trends import yearly_trend
+
+    rng = random.Random(8)
+    rows = []
+    for st in ("A", "B"):
+        for y in (1952, 1968, 1970, 1975, 2016, 2020, 2022):
+            rows.append((st, y, 150 + 0.3 * (y - 1950) + rng.gauss(0, 4)))
+    rows += [("C", 1972, 100.0), ("D", 1972, None), ("D", 1973, 5.0)]
+    df = spark.createDataFrame(rows, "station_id string, year int, mean_raw double")
+    got = {r.station_id: r for r in yearly_trend(df, by=("station_id",)).collect()}
+    for st in ("A", "B"):
+        pts = [(y, v) for s, y, v in rows if s == st]
+        slope = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)[0]
+        assert got[st].slope == pytest.approx(slope, rel=1e-9)
+        assert (got[st].n_years, got[st].first_year, got[st].last_year) == (7, 1952, 2022)
+    assert got["C"].slope is None and got["D"].slope is None and got["D"].n_years == 1
