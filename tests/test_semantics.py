@@ -259,3 +259,24 @@ def test_elevation_bands_on_hand_built_tables(spark, scratch_dir):
     assert sorted(got, key=repr) == [0, 1500, None]
     assert (got[0].n_increase, got[1500].n_decrease, got[None].n_increase) == (1, 1, 1)
     assert got[1500].mean_delta == pytest.approx(-5.0)
+
+
+def test_quality_report_counts(spark):
+    import datetime as dt
+
+    from stationkit.operators.quality import quality_report
+
+    t0, t1 = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
+    rows = [
+        ("A", 2022, "20220101", "PRCP", "5", None, None, None, None, t0),
+        ("A", 2022, "20220101", "PRCP", "5", None, None, None, None, t0),  # exact repeat
+        ("A", 2022, "20220101", "PRCP", "6", None, "G", None, None, t1),  # re-delivery, flagged
+        ("A", 2022, "20221340", "PRCP", "x", None, None, None, None, t0),  # bad date and value
+        ("B", 2022, "20220102", "PRCP", "-9999", None, None, None, None, t0),  # sentinel
+        ("B", 2022, "20220102", "prcp", "1", None, None, None, None, t0),  # another element text
+    ]
+    got = {r.element: r for r in quality_report(raw_frame(spark, rows)).collect()}
+    p = got["PRCP"]
+    assert (p.n_rows, p.n_stations, p.n_bad_date, p.n_bad_value, p.n_sentinel, p.n_flagged) == (5, 2, 1, 1, 1, 1)
+    assert (p.n_repeated, p.n_versions) == (1, 2)
+    assert (got["prcp"].n_rows, got["prcp"].n_repeated) == (1, 0)
