@@ -280,3 +280,34 @@ def test_quality_report_counts(spark):
     assert (p.n_rows, p.n_stations, p.n_bad_date, p.n_bad_value, p.n_sentinel, p.n_flagged) == (5, 2, 1, 1, 1, 1)
     assert (p.n_repeated, p.n_versions) == (1, 2)
     assert (got["prcp"].n_rows, got["prcp"].n_repeated) == (1, 0)
+
+
+def test_uncatalogued_reasons_on_hand_built_tables(spark, scratch_dir):
+    import os
+
+    from stationkit.plans.table_jobs import uncatalogued_stations
+
+    rows = [
+        ("OK", 1972, "19720101", "TMAX", "1"),
+        ("TWIN", 1972, "19720101", "TMAX", "1"),
+        ("TWIN", 2022, "20220101", "TMAX", "1"),
+        ("BROKEN", 1990, "19900101", "TMAX", "1"),
+        ("GONE", 1968, "19680101", "TMAX", "1"),
+        ("GONE", 1968, "19680101", "TMAX", "1"),
+    ]
+    raw_frame(spark, rows).write.parquet(os.path.join(scratch_dir, "daily_readings.parquet"))
+    lines = [
+        catalogue_line("OK", 1.0, 1.0, 1.0, "FINE"),
+        catalogue_line("TWIN", 1.0, 1.0, 1.0, "ONE"),
+        catalogue_line("TWIN", 2.0, 1.0, 1.0, "TWO"),
+        catalogue_line("BROKEN", 1.0, 1.0, 1.0, "CUT")[:50],
+    ]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(
+        os.path.join(scratch_dir, "station_lines.parquet")
+    )
+    got = {r.station_id: (r.n_rows, r.first_year, r.last_year, r.reason) for r in uncatalogued_stations(spark, scratch_dir).collect()}
+    assert got == {
+        "TWIN": (2, 1972, 2022, "ambiguous"),
+        "BROKEN": (1, 1990, 1990, "bad line"),
+        "GONE": (2, 1968, 1968, "absent"),
+    }
