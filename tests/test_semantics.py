@@ -311,3 +311,20 @@ def test_uncatalogued_reasons_on_hand_built_tables(spark, scratch_dir):
         "BROKEN": (1, 1990, 1990, "bad line"),
         "GONE": (2, 1968, 1968, "absent"),
     }
+
+
+def test_late_filing_and_delivery_lag(spark):
+    import datetime as dt
+
+    from stationkit.operators.quality import delivery_lag_hours, late_filed
+
+    rows = [
+        ("A", 1972, "19730103", "TMAX", "1", None, None, None, None, dt.datetime(1973, 1, 4, 6, 0)),
+        ("A", 1972, "19721231", "TMAX", "1", None, None, None, None, dt.datetime(1972, 12, 30, 12, 0)),
+        ("A", 1972, "1972-12-31", "TMAX", "1", None, None, None, None, dt.datetime(1973, 1, 1)),
+    ]
+    raw = raw_frame(spark, rows)
+    late = late_filed(raw).collect()
+    assert [(r.file_year, str(r.date)) for r in late] == [(1972, "1973-01-03")]
+    lags = sorted(r.lag_hours for r in delivery_lag_hours(raw).collect())
+    assert lags == [-12.0, 30.0]
