@@ -328,3 +328,18 @@ def test_late_filing_and_delivery_lag(spark):
     assert [(r.file_year, str(r.date)) for r in late] == [(1972, "1973-01-03")]
     lags = sorted(r.lag_hours for r in delivery_lag_hours(raw).collect())
     assert lags == [-12.0, 30.0]
+
+
+def test_station_year_coverage_counts(spark):
+    from stationkit.operators.quality import station_year_coverage
+
+    rows = [
+        ("A", 2022, "20220105", "PRCP", "1"),
+        ("A", 2022, "20220105", "PRCP", "2"),  # the same day again
+        ("A", 2022, "20220107", "PRCP", "x"),  # a day with no value
+        ("A", 2022, "bad", "PRCP", "3"),  # a value without a date
+        ("A", 2022, "20220103", "PRCP", "4"),
+    ]
+    (r,) = station_year_coverage(typed_readings(raw_frame(spark, rows))).collect()
+    assert (r.n_rows, r.n_values, r.n_days) == (5, 4, 2)
+    assert (str(r.first_date), str(r.last_date)) == ("2022-01-03", "2022-01-07")
