@@ -343,3 +343,13 @@ def test_station_year_coverage_counts(spark):
     (r,) = station_year_coverage(typed_readings(raw_frame(spark, rows))).collect()
     assert (r.n_rows, r.n_values, r.n_days) == (5, 4, 2)
     assert (str(r.first_date), str(r.last_date)) == ("2022-01-03", "2022-01-07")
+
+
+def test_cluster_and_zone_colour_scales(spark):
+    from stationkit.plans.model_analyses import GEO_CLUSTER_STOPS, ZONE_STOPS
+
+    df = spark.createDataFrame([(v,) for v in [0.0, 500.0, 1000.0, 1500.0, 2000.0, 5.0, 2.5]], "x double")
+    geo = [r.c for r in df.select(gradient_color(F.col("x"), GEO_CLUSTER_STOPS).alias("c")).collect()]
+    assert geo[:5] == ["#0000FF", "#800080", "#FF0000", "#808000", "#00FF00"]
+    zone = [r.c for r in df.select(gradient_color(F.col("x"), ZONE_STOPS).alias("c")).collect()]
+    assert zone[0] == "#0000FF" and zone[5] == "#00FF00" and zone[6] == "#008080"
