@@ -353,3 +353,16 @@ def test_cluster_and_zone_colour_scales(spark):
     assert geo[:5] == ["#0000FF", "#800080", "#FF0000", "#808000", "#00FF00"]
     zone = [r.c for r in df.select(gradient_color(F.col("x"), ZONE_STOPS).alias("c")).collect()]
     assert zone[0] == "#0000FF" and zone[5] == "#00FF00" and zone[6] == "#008080"
+
+
+def test_pooled_period_means_long_form(spark):
+    from stationkit.operators.periods import pooled_period_means
+
+    rows = [
+        ("A", 1972, "19720101", "TMAX", "100"),
+        ("A", 1973, "19730101", "TMAX", "200"),
+        ("A", 1973, "19730102", "TMAX", "300"),
+        ("B", 2020, "20200101", "TMAX", "x"),  # a present reading without a value
+    ]
+    got = {(r.station_id, r.period): (r.value, r.n_values) for r in pooled_period_means(typed_readings(raw_frame(spark, rows)), ["TMAX"]).collect()}
+    assert got == {("A", "past"): (pytest.approx(20.0), 3), ("B", "present"): (None, 0)}
