@@ -173,3 +173,12 @@ def test_grid_period_change_and_monthly_means(spark):
     assert (monthly["1973-02-01"].n_cells, monthly["1973-02-01"].mean_prcp) == (2, 2.5)
     assert (monthly["2020-01-01"].n_cells, monthly["2020-01-01"].mean_prcp) == (1, 5.0)
     assert len(monthly) == 4
+
+
+def test_catalogue_reader_rejects_an_unknown_error_mode(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "stations.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(catalogue_line("XE000000001", 1.0, 1.0, 1.0, "ONE") + "\n")
+    with pytest.raises(ValueError):
+        read_stations(spark, path, on_error="ignore")
+    assert read_stations(spark, path, on_error="fail").count() == 1
