@@ -1,0 +1,18 @@
+"""Intermediate tables of the corpus jobs, kept in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stationkit.sizing import new_table_path
+
+
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write `df` as a new Parquet table in the shared folder and read it back.
+
+    What follows reads the table, so a lost executor costs only the tasks that it ran, and a
+    result used twice is computed once.
+    """
+    path = new_table_path(df.sparkSession, name)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
