@@ -19,8 +19,8 @@ SLICE_BYTES = 2 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self, lower: bool = False) -> np.ndarray:
-        return hash_spans(_LOWER[self.data] if lower else self.data, self.start, self.end)
+        return hash_spans(LOWER[self.data] if lower else self.data, self.start, self.end)
 
 
 def split_words(column: pa.Array) -> Words:
@@ -102,16 +102,17 @@ def split_words(column: pa.Array) -> Words:
     return Words(data, offsets, start, end, np.searchsorted(start, offsets))
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty byte span: a sum of bytes times position multipliers."""
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    length = end - start
-    begins = np.cumsum(length) - length
-    position = np.arange(begins[-1] + length[-1]) - np.repeat(begins, length)
-    values = data[position + np.repeat(start, length)].astype(np.uint64) + np.uint64(1)
-    values *= draws(int(length.max()))[position]
-    return mix(np.add.reduceat(values, begins) + length.astype(np.uint64))
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, at_once: int = 1 << 18) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of `data`: a sum of values times position multipliers."""
+    out = np.zeros(len(start), np.uint64)
+    for i in range(0, len(start), at_once):
+        begin, length = start[i: i + at_once], (end - start)[i: i + at_once]
+        begins = np.cumsum(length) - length
+        position = np.arange(begins[-1] + length[-1]) - np.repeat(begins, length)
+        values = data[position + np.repeat(begin, length)].astype(np.uint64) + np.uint64(1)
+        values *= draws(int(length.max()))[position]
+        out[i: i + at_once] = mix(np.add.reduceat(values, begins) + length.astype(np.uint64))
+    return out
 
 
 def hash_windows(hashes: np.ndarray, size: int, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
