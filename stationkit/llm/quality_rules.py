@@ -161,12 +161,24 @@ def score_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
     return voted.join(F.broadcast(table), "votes").withColumn("good", F.col("p_good") >= keep_from)
 
 
+def _failed() -> F.Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` (doc_id, text, others) with a good verdict, in all their columns.
+
+    A null doc_id is judged like any other; of rows that share a doc_id, all go if one is bad.
+    """
+    bad = score_quality(docs).where(_failed() | ~F.col("good")).select(F.col("doc_id").alias("_bad")).distinct()
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad"]), "left_anti")
+
+
 def quality_verdicts(spark, data_dir: str) -> DataFrame:
     """Quality verdict on every document: hard limits on length and repetition, then the
     posterior of the voting rules."""
     scored = score_quality(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return scored.withColumn("base_failed", failed).select(
+    return scored.withColumn("base_failed", _failed()).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("good")).alias("kept"), "p_good", "votes",
     )
