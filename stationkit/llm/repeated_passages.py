@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.llm.blocks import block_totals, block_words, corpus_counts, read_block, text_blocks, with_answers
-from stationkit.llm.text import Words, hash_spans, hash_windows
+from stationkit.llm.text import Words, hash_spans, hash_windows, mix
 from stationkit.llm.tokens import gather
 
 # Anchors that occur more often don't make a shard of their own. Each run of words that has one
@@ -171,6 +171,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         row, begin, end, shard, content = row[order], begin[order], end[order], shard[order], content[order]
         new = np.zeros(len(order), bool)
         new[np.unique(content + shard, return_index=True)[1]] = True
+        shard[~new] = mix(shard[~new] + np.arange((~new).sum(), dtype=np.uint64))  # they need no company
         start = words.start[begin]
         length = np.where(new, words.end[end - 1] - start, 0)
         offsets = pa.array(np.append(0, np.cumsum(length)), pa.int32())
