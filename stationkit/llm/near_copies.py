@@ -200,7 +200,8 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Two documents are linked when their common shingles of `size` words are at least `percent`
     of all their shingles. Returns doc_id, n_shingles and component_id, the smallest doc_id
     reachable by links. Texts without words (null, empty) have no shingles and are linked with
-    nothing. Repeated rows are linked with each other; a null doc_id has a null component.
+    nothing. Repeated rows are linked with each other; a row with a
+    null doc_id links nothing and gets the component of an equal set, or null.
     """
     docs = docs.select("doc_id", "text")
     schema = "doc_id long, n_shingles long, key_a long, key_b long, registers binary"

@@ -116,15 +116,16 @@ def votes() -> F.Column:
 
 
 def fit_rules(
-    patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, false_alarms: float = 0.002
+    patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, false_alarms: float = 0.002, silent: float = 0.1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Learn from vote combinations how far to trust each rule, by expectation-maximisation.
 
     `patterns` has a row of votes for each combination and `counts` its number of documents.
     Returns the posterior probability of a good document for each combination, and
     P(vote | class) as an array [class, rule, vote + 1]. No rule is taken to condemn more than
-    the share `false_alarms` of good documents: without that bound the two classes could settle
-    on any trait that divides the corpus. It starts from "bad if any rule says so" and ends when
+    the share `false_alarms` of good documents, or to abstain on fewer than `silent`: without
+    these bounds the classes could settle on any trait that divides the corpus, and a good
+    document could fail without one vote against it. It starts from "bad if any rule says so" and ends when
     no posterior moves by more than 1e-6, or after `rounds` rounds.
     """
     good = np.where((patterns < 0).any(axis=1), 0.0, 1.0)
@@ -135,6 +136,7 @@ def fit_rules(
         rates = np.einsum("cp,prv->crv", weight, shown) + 0.5
         rates /= rates.sum(axis=2, keepdims=True)
         rates[1, :, 0] = np.minimum(rates[1, :, 0], false_alarms)
+        rates[1, :, 1] = np.maximum(rates[1, :, 1], silent)
         score = np.log(weight.sum(axis=1) + 1)[:, None] + np.einsum("prv,crv->cp", shown, np.log(rates))
         new = 1 / (1 + np.exp(np.clip(score[0] - score[1], -500, 500)))
         moved, good = np.abs(new - good).max(initial=0), new
