@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 # Exponents, NaN, Infinity and type suffixes such as "1.5d" are not numbers here,
 # although Spark's cast to double would accept them.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # White space stripped from both ends of a raw value.
 WHITESPACE = " \t\n\r\f\u000b"
@@ -36,13 +36,13 @@ def parse_decimal(c: str | Column) -> Column:
     """
     text = strip_text(c)
     # Adding 0.0 turns -0 into 0, so equal numbers are also equal values everywhere.
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double") + F.lit(0.0))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double") + F.lit(0.0))
 
 
 def parse_day(c: str | Column) -> Column:
     """`yyyyMMdd` text read as a date; null unless it names a real calendar day."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def fixed_field(line: str | Column, first: int, last: int) -> Column:

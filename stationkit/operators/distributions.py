@@ -120,6 +120,17 @@ def direction_counts(
     )
 
 
+def metric_direction_counts(df: DataFrame, metrics: Sequence[str], delta: str = "delta") -> DataFrame:
+    """`direction_counts` with one row for each of `metrics`, of zeros where `df` has none."""
+    d = F.col(delta)
+    tests = {"n_stations": F.lit(True), "n_increase": d > 0, "n_decrease": d < 0, "n_unchanged": d == 0}
+    wide = df.agg(*[
+        F.count_if((F.col("metric") == m) & test).alias(f"{m}_{name}") for m in metrics for name, test in tests.items()
+    ])
+    rows = [F.struct(F.lit(m).alias("metric"), *[F.col(f"{m}_{name}").alias(name) for name in tests]) for m in metrics]
+    return wide.select(F.inline(F.array(*rows)))
+
+
 def threshold_counts(df: DataFrame, limit: float, columns: Sequence[str] = ("past", "present")) -> DataFrame:
     """Stations strictly below `limit` per value column: (period, n_below)."""
     wide = df.agg(*[F.count_if(F.col(c) < F.lit(float(limit))).alias(c) for c in columns])

@@ -26,7 +26,8 @@ def select_element(typed: DataFrame, element: str, name: str) -> DataFrame:
 def scale_units(c: str | Column, scale: float = TENTHS) -> Column:
     """A raw value times `scale`: 0.1 turns tenths into °C or mm, 10 gives the ×10 scale."""
     col = F.col(c) if isinstance(c, str) else c
-    return col * F.lit(float(scale))
+    # Dividing by 10 gives the nearest number to a tenth; multiplying by 0.1 doesn't always.
+    return col / F.lit(round(1 / scale, 9)) if scale < 1 else col * F.lit(float(scale))
 
 
 def calendar_columns(typed: DataFrame, date: str = "date") -> DataFrame:

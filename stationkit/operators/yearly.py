@@ -94,9 +94,11 @@ def present_in_all(years: Iterable[int], element: str | None = None) -> Column:
 
 
 def period_value(years: Sequence[int], element: str | None = None, divisor: float | None = None) -> Column:
-    """Sum of the yearly means of a period, in year order, divided by 10 × years.
+    """Sum of the yearly means of a period, smallest first, divided by 10 × years.
 
     This is the mean of yearly means in whole units; null when any yearly mean is null.
     """
     d = float(divisor) if divisor is not None else 10.0 * len(years)
-    return fold_sum([F.col(mean_col(y, element)) for y in sorted(years)]) / F.lit(d)
+    # In this order the same means give the same sum whichever years they belong to.
+    means = F.array_sort(F.array(*[F.col(mean_col(y, element)) for y in years]))
+    return F.aggregate(means, F.lit(0.0), lambda total, mean: total + mean) / F.lit(d)

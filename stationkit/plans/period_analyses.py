@@ -18,6 +18,7 @@ from stationkit.operators.distributions import (
     band_counts,
     compare_histogram,
     direction_counts,
+    metric_direction_counts,
     even_bins,
 )
 from stationkit.operators.layers import COMPARISON_COLUMNS, attach_stations, with_change
@@ -107,6 +108,11 @@ def temperature_period_change_screened(spark: SparkSession, data_dir: str) -> Da
     return with_change(change).select(*COMPARISON_COLUMNS)
 
 
+def period_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose five-year mean TMAX or TMIN rose, fell or stayed equal, over the network."""
+    return metric_direction_counts(with_change(_change_table(spark, data_dir)), TEMPERATURE_ELEMENTS)
+
+
 def precipitation_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of five-year mean daily precipitation (mm per day) per cohort station."""
     change = with_change(_change_table(spark, data_dir, ("PRCP",)))
@@ -189,10 +195,14 @@ def cohort_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = readings(spark, data_dir, PERIOD_YEARS)
     yearly = yearly_cohort_means(typed, TEMPERATURE_ELEMENTS, PERIOD_YEARS)
     yearly = attach_stations(yearly, stations(spark, data_dir), columns=())
-    return yearly.groupBy("element", "year").agg(
+    found = yearly.groupBy("element", "year").agg(
         F.count("mean_raw").alias("n_stations"),
         (F.avg("mean_raw") / F.lit(10.0)).alias("mean_value"),
     )
+    every = spark.createDataFrame(
+        [(element, year) for element in TEMPERATURE_ELEMENTS for year in PERIOD_YEARS], "element string, year int"
+    )
+    return every.join(found, ["element", "year"], "left").fillna(0, ["n_stations"])
 
 
 def pooled_period_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +393,13 @@ SELECT metric, CAST(floor(lat / 10) * 10 AS INTEGER) AS band_lo, count(*) AS n_s
 FROM change WHERE metric IN ('TMAX', 'TMIN') GROUP BY 1, 2
 """
 
+# Flagship counts over the whole network.
+PERIOD_CHANGE_COUNTS_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _YEARLY_WIDE_SQL) + """
+SELECT metric, count(*) AS n_stations, count_if(present - past > 0) AS n_increase,
+       count_if(present - past < 0) AS n_decrease, count_if(present - past = 0) AS n_unchanged
+FROM change WHERE metric IN ('TMAX', 'TMIN') GROUP BY 1
+"""
+
 # Flagship counts per 500 m elevation band; unknown elevation is its own band.
 PERIOD_CHANGE_BY_ELEVATION_BAND_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _YEARLY_WIDE_SQL) + """
 SELECT ch.metric,

@@ -174,7 +174,7 @@ def hot_day_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     tmax = only_catalogued(tmax, stations(spark, data_dir))
     return tmax.groupBy("station_id").agg(
         F.count("value").alias("n"),
-        (F.percentile_approx("value", 0.9, 10_000) / F.lit(10.0)).alias("t90"),
+        (F.percentile_approx("value", 0.9, 1_000) / F.lit(10.0)).alias("t90"),
     )
 
 

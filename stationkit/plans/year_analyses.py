@@ -15,7 +15,7 @@ from stationkit.operators.distributions import (
     band_counts,
     band_label,
     compare_histogram,
-    direction_counts,
+    metric_direction_counts,
     even_bins,
 )
 from stationkit.operators.layers import COMPARISON_COLUMNS, attach_stations, direction, direction_color
@@ -68,7 +68,7 @@ def _year_change_counts(spark: SparkSession, data_dir: str, metric: str, past: i
     m = metric.lower()
     cmp = _paired_comparison(spark, data_dir, past, present)
     change = cmp.select(F.lit(metric).alias("metric"), (F.col(f"{m}_{present}") - F.col(f"{m}_{past}")).alias("delta"))
-    return direction_counts(change, by=("metric",))
+    return metric_direction_counts(change, [metric])
 
 
 def tmax_year_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +227,17 @@ def arid_stations_both_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("station_id", "name", "lat", "lon", "year", "value", color.alias("color"))
 
 
+def arid_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common stations with mean raw PRCP × 10 below 250, counted for 1972 and for 2022."""
+    years = [PAST_YEAR, PRESENT_YEAR]
+    value = {y: _times_ten(F.col(mean_col(y))) for y in years}
+    wide = _precip_years(spark, data_dir).agg(
+        F.count("*").alias("n_stations"), *[F.count_if(value[y] < ARID_LIMIT).alias(f"n_{y}") for y in years]
+    )
+    rows = [F.struct(F.lit(y).alias("year"), "n_stations", F.col(f"n_{y}").alias("n_arid")) for y in years]
+    return wide.select(F.inline(F.array(*rows)))
+
+
 def _past_below(spark: SparkSession, data_dir: str, limit: float) -> DataFrame:
     rows = _precip_long(spark, data_dir, _mm_per_day, [PAST_YEAR]).where(F.col("value") < F.lit(limit))
     return rows.select("station_id", "name", "lat", "lon", "year", "value", F.lit(BLUE).alias("color"))
@@ -398,6 +409,12 @@ SEMIARID_STATIONS_PAST_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _PRECI
 SELECT station_id, name, lat, lon, 1972 AS year, m_p / 10 AS value, '#0000FF' AS color FROM pc WHERE m_p / 10 < 500
 """
 
+# How many common stations were arid in each year.
+ARID_STATION_COUNTS_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _PRECIP_SQL) + """
+SELECT 1972 AS year, count(*) AS n_stations, count_if(m_p * 10 < 250) AS n_arid FROM pc
+UNION ALL SELECT 2022, count(*), count_if(m_q * 10 < 250) FROM pc
+"""
+
 # Arid and semi-arid stations on annual mm, 1972 and 2022.
 ARID_STATIONS_ANNUAL_MM_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _PRECIP_SQL) + """
 SELECT *, CASE WHEN value < 250 THEN 'arid' ELSE 'semiarid' END AS class FROM (

@@ -56,9 +56,7 @@ def local_path(path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so it works for any scheme."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
+    """Whether a path exists in the file system that Spark resolves it on."""
     fs, hpath = _hadoop_fs(spark, path)
     return fs.exists(hpath)
 

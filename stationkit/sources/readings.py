@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationkit.functions.parsing import parse_day, parse_decimal
+from stationkit.sizing import path_exists
 
 # Declared schema of the delivered reading files.
 RAW_READING_SCHEMA = T.StructType(
@@ -142,24 +143,23 @@ def with_validity(typed: DataFrame) -> DataFrame:
 def ingest_readings(typed: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write typed rows as a table partitioned by year, and invalid rows to a quarantine table.
 
-    Dynamic partition overwrite replaces only the years present in `typed`, so a rerun
-    for some years leaves the other years' partitions untouched. Returns the written table.
+    Only the years present in `typed` are replaced, in both tables, so a rerun for some
+    years leaves and reads none of the others. Returns the written table.
     """
     spark = typed.sparkSession
-    rows = with_validity(typed)
-    writer_conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(writer_conf, None)
-    spark.conf.set(writer_conf, "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("year").parquet(table_path)
-        spark.read.parquet(table_path).where(~F.col("valid")).write.mode("overwrite").partitionBy(
-            "year"
-        ).parquet(quarantine_path)
-    finally:
-        if previous is None:
-            spark.conf.unset(writer_conf)
-        else:
-            spark.conf.set(writer_conf, previous)
+
+    def replace_years(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+
+    replace_years(with_validity(typed), table_path)
+    years = [r["year"] for r in typed.select("year").distinct().collect()]  # bounded by the calendar
+    invalid = spark.read.parquet(table_path).where(F.col("year").isin(years) & ~F.col("valid"))
+    replace_years(invalid, quarantine_path)
+    clean = set(years) - {r["year"] for r in invalid.select("year").distinct().collect()}
+    for year in sorted(clean):
+        partition = f"{quarantine_path.rstrip('/')}/year={year}"
+        if path_exists(spark, partition):  # rows of an earlier run that have been corrected
+            invalid.drop("year").limit(0).write.mode("overwrite").parquet(partition)
     return spark.read.parquet(table_path).select(*TYPED_COLUMNS, "valid")
 
 

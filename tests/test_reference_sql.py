@@ -17,7 +17,7 @@ PERIOD = [
     "temperature_period_change", "temperature_period_change_screened", "precipitation_period_change",
     "tmax_period_histogram", "tmax_period_histogram_closed", "diurnal_period_bands",
     "diurnal_period_histogram", "diurnal_period_change", "diurnal_level_map",
-    "period_change_by_latitude_band", "period_change_by_elevation_band", "cohort_yearly_means", "pooled_period_mean",
+    "period_change_counts", "period_change_by_latitude_band", "period_change_by_elevation_band", "cohort_yearly_means", "pooled_period_mean",
     "pooled_temperature_period_change", "export_period_change_csv", "station_warming_trend",
 ]
 YEAR = [
@@ -25,7 +25,7 @@ YEAR = [
     "tmax_year_change_map", "tmin_year_change_map", "tmin_year_histogram", "diurnal_year_bands",
     "band_members", "diurnal_paired_period_change", "paired_day_screened_year_change", "precipitation_decline",
     "arid_stations_both_years", "arid_stations_past", "semiarid_stations_past",
-    "arid_stations_annual_mm", "mean_annual_total",
+    "arid_stations_annual_mm", "arid_station_counts", "mean_annual_total",
 ]
 TABLE = [
     "ingest_daily_readings", "read_year_files", "parse_station_catalogue", "station_year_means",
