@@ -15,9 +15,16 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stationkit.plans import grid_analyses, model_analyses, period_analyses, table_jobs, year_analyses
+from stationkit.plans import (
+    climate_analyses,
+    grid_analyses,
+    model_analyses,
+    period_analyses,
+    table_jobs,
+    year_analyses,
+)
 
-PLAN_MODULES = (period_analyses, year_analyses, table_jobs, grid_analyses, model_analyses)
+PLAN_MODULES = (period_analyses, year_analyses, table_jobs, grid_analyses, model_analyses, climate_analyses)
 
 
 def analyses() -> dict:

@@ -22,6 +22,7 @@ from stationkit.functions.seasonal import seasonal_cos, seasonal_sin
 from stationkit.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 MIN_DISTINCT_DAYS = 3
+BITS = 62
 FIT_COLUMNS = ["n", "coef_sin", "coef_cos", "intercept"]
 
 
@@ -36,11 +37,15 @@ def seasonal_features(df: DataFrame, date: str = "date") -> DataFrame:
 def fit_aggregates(y: Column, s: Column, c: Column, doy: Column, prefix: str = "") -> list[Column]:
     """The aggregate buffers of one fit; rows where y is null are ignored."""
     keep = y.isNotNull()
-    sv, cv, dv = F.when(keep, s), F.when(keep, c), F.when(keep, doy)
+    sv, cv = F.when(keep, s), F.when(keep, c)
+    # The days of the year that occur, as bits of a few long numbers.
+    days = F.lit(0)
+    for word in range(-(-367 // BITS)):
+        bit = F.when(keep & (F.floor(doy / BITS) == word), F.call_function("shiftleft", F.lit(1).cast("long"), doy % BITS))
+        days = days + F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
     return [
         F.count(y).alias(f"{prefix}n"),
-        # distinct days of year: at most 366 per group, whatever the group's size
-        F.size(F.collect_set(dv)).alias(f"{prefix}days"),
+        days.alias(f"{prefix}days"),
         F.var_pop(sv).alias(f"{prefix}vss"),
         F.var_pop(cv).alias(f"{prefix}vcc"),
         F.covar_pop(sv, cv).alias(f"{prefix}vsc"),

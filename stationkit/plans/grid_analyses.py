@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stationkit.operators.grids import cell_period_change, monthly_area_mean
+from stationkit.operators.grids import cell_period_change, in_years, monthly_area_mean
 from stationkit.plans.common import grid_path
 from stationkit.sizing import new_table_path
 from stationkit.sources.export import read_csv, write_csv
 from stationkit.sources.grid import flatten_grid as flatten, grid_values
+from stationkit.sources.readings import PERIOD_YEARS
 
 GRID_CSV_SCHEMA = T.StructType(
     [
@@ -39,7 +40,8 @@ def grid_to_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_period_precip_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid cell: mean monthly precipitation in 1972-76 and 2018-22 and the change."""
-    change = cell_period_change(grid_values(_grid(spark, data_dir)))
+    months = _grid(spark, data_dir).where(in_years("time", PERIOD_YEARS))
+    change = cell_period_change(grid_values(months))
     return change.select("tile_id", "lat", "lon", "n_past", "n_present", "past", "present", "delta")
 
 

@@ -64,17 +64,19 @@ def read_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir, PERIOD_YEARS).select(*TYPED_COLUMNS)
 
 
-def parse_station_catalogue(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def parse_station_catalogue(
+    spark: SparkSession, data_dir: str, strict: bool = False, report_path: str | None = None
+) -> DataFrame:
     """Typed station table: one row per code with exactly one distinct good line.
 
     The problems (each bad line with its text and reason, and the lines of ambiguous
-    codes) are written as a report table under the shared folder; with `strict=True` the
-    job fails on the first bad line instead.
+    codes) are written as a new table at `report_path`, by default one under the shared
+    folder; with `strict=True` the job fails on the first bad line instead.
     """
     lines = load_station_lines(spark, catalogue_path(data_dir))
     parsed = parse_catalogue(lines, strict=strict)
     if not strict:
-        catalogue_problems(lines).write.mode("overwrite").parquet(new_table_path(spark, "catalogue_problems"))
+        catalogue_problems(lines).write.parquet(report_path or new_table_path(spark, "catalogue_problems"))
     return parsed
 
 
@@ -97,13 +99,15 @@ def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_file_rows(raw_readings(spark, data_dir))
 
 
-def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the readings, then write their validation summary per file year and element
-    as a table beside the ingested one (`<table>_quality_report`); returns the report."""
-    base = new_table_path(spark, "readings")
+def reading_quality_report(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the validation summary of the readings per file year and element beside their
+    ingested table (`<table>_quality_report`); returns the report. `table_path` is that table;
+    without it the readings are ingested first."""
     raw = raw_readings(spark, data_dir)
-    ingest_readings(typed_readings(raw), base, base + "_quarantine")
-    path = quality_report_path(base)
+    if table_path is None:
+        table_path = new_table_path(spark, "readings")
+        ingest_readings(typed_readings(raw), table_path, table_path + "_quarantine")
+    path = quality_report_path(table_path)
     quality_report(raw).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

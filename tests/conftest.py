@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from stationkit.sources.readings import RAW_READING_SCHEMA
 
-TABLES = ("daily_readings", "station_lines", "precip_grid")
+TABLES = ("daily_readings", "station_lines", "precip_grid", "station_precip_grid")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +47,7 @@ def scale_dir(root: str, sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def duck_views(data_root):
-    """One DuckDB connection per scale, with the three tables as views."""
+    """One DuckDB connection per scale, with the tables as views."""
     import duckdb
 
     cons = {}

@@ -11,7 +11,7 @@ import math
 import pytest
 
 from conftest import scale_dir
-from stationkit.plans import grid_analyses, model_analyses, period_analyses, table_jobs, year_analyses
+from stationkit.plans import climate_analyses, grid_analyses, model_analyses, period_analyses, table_jobs, year_analyses
 
 PERIOD = [
     "temperature_period_change", "temperature_period_change_screened", "precipitation_period_change",
@@ -34,6 +34,9 @@ TABLE = [
     "capped_readings",
 ]
 GRID = ["flatten_grid", "grid_to_csv_export", "grid_period_precip_change", "grid_monthly_area_mean"]
+CLIMATE = [
+    "clean_station_days", "network_temperature_anomalies", "heat_waves", "neighbour_outliers", "grid_station_precip_agreement",
+]
 MODEL = ["seasonal_fit", "seasonal_fit_per_station", "seasonal_curve", "evaluate_seasonal_fit"]
 
 CASES = (
@@ -42,6 +45,7 @@ CASES = (
     + [(table_jobs, n) for n in TABLE]
     + [(grid_analyses, n) for n in GRID]
     + [(model_analyses, n) for n in MODEL]
+    + [(climate_analyses, n) for n in CLIMATE]
 )
 
 
