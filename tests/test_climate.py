@@ -88,3 +88,26 @@ def test_clusters_do_not_depend_on_partitions(spark, partitions):
     stations = spark.createDataFrame(rows, "station_id string, lat double, lon double")
     label = {r.station_id: r.cluster for r in geo_clusters(stations.repartition(partitions), 12).collect()}
     assert label == {r.station_id: r.cluster for r in geo_clusters(stations, 12).collect()}
+
+
+def test_one_stations_archive_rewrites_only_its_bucket(spark, scratch_dir):
+    from pathlib import Path
+
+    from stationkit.sources.readings import RAW_READING_SCHEMA
+    from stationkit.streaming.jobs import start_latest_upsert
+
+    landing, table = f"{scratch_dir}/landing", Path(scratch_dir, "table")
+
+    def deliver(rows):
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        stream = typed_readings(spark.readStream.schema(RAW_READING_SCHEMA).parquet(landing))
+        start_latest_upsert(stream, str(table), f"{scratch_dir}/checkpoint").awaitTermination()
+        return {path for path in table.rglob("*.parquet")}
+
+    days = ["19720105", "19720405"]
+    first = deliver([(f"S{i}", 1972, day, "TMAX", "1") for i in range(20) for day in days])
+    second = deliver([("S3", 1972, day, "TMAX", "2", None, None, None, None, dt.datetime(2024, 1, 1)) for day in days])
+    assert {p.parent.name[-1] for p in second - first} == {p.parent.name[-1] for p in first - second}
+    assert len({p.parent for p in second - first}) == len(days) < len({p.parent for p in first})
+    rows = spark.read.parquet(str(table)).collect()
+    assert len(rows) == 40 and {r.station_id for r in rows if r.value == 2} == {"S3"}
