@@ -1,9 +1,9 @@
 """Long-form comparison operators: yearly and period means per station, the stations
 common to two years, complete cohorts, changes and their direction, and cluster tags.
 
-The analyses use the wide, single-aggregation forms in `stationkit.operators.yearly`
-and `stationkit.operators.periods`; these long forms keep year, element and period as
-values, for callers that compose their own comparisons.
+They keep year, element and period as values, for callers that compose their own comparisons.
+`stationkit.operators.yearly` and `stationkit.operators.periods` put the same yearly means side
+by side for the analyses.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationkit.operators.layers import direction
 from stationkit.operators.pairing import paired_day_stats, paired_year_means
-from stationkit.operators.yearly import station_year_means
+from stationkit.operators.yearly import station_year_means, sum_of_means
 from stationkit.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
@@ -68,12 +68,12 @@ def period_mean(yearly: DataFrame, periods: Mapping[str, Sequence[int]], value:
     tagged = yearly.withColumn("period", label).where(F.col("period").isNotNull())
     sizes = F.create_map(*[x for name, ys in periods.items() for x in (F.lit(name), F.lit(len(set(ys))))])
     agg = tagged.groupBy("station_id", "element", "period").agg(
-        F.count(value).alias("_n"), F.sum(value).alias("_s")
+        F.collect_list(value).alias("_means")  # at most one a year; nulls are left out
     )
     n = sizes[F.col("period")]
     return agg.select(
         "station_id", "element", "period",
-        F.when(F.col("_n") == n, F.col("_s") / (F.lit(10.0) * n)).alias("value"),
+        F.when(F.size("_means") == n, sum_of_means(F.col("_means")) / (F.lit(10.0) * n)).alias("value"),
     )
 
 

@@ -3,7 +3,7 @@
 A period value is the mean of the station's yearly means (sum of yearly means divided
 by ten times the number of years, in whole units), and a station is compared only when
 it has a reading in every year of both periods (the complete cohort). Both the cohort
-test and the period sums come out of one grouped aggregation.
+test and the period sums come out of the same rows, one per station with its years side by side.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Per-station yearly statistics of readings, in long and in wide form.
 
-Raw values are summed in tenths and divided last, so exact ties stay exact. The wide
-forms put each requested year in its own aggregate column, so a whole period
-comparison is one grouped aggregation: one shuffle of map-side partial sums, however
-many rows a single station holds.
+Raw values are averaged in tenths and divided last, so exact ties stay exact. Every form
+starts from one row per station, year and element, aggregated map-side first, however many
+rows a single station holds. The wide forms then put the requested years side by side, which
+moves only these yearly rows.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ def safe_mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, total / n.cast("double"))
 
 
+def sum_of_means(means: Column) -> Column:
+    """Sum of an array of means, smallest first, so that equal means give equal sums whichever
+    years they belong to; null when any mean is null."""
+    return F.aggregate(F.array_sort(means), F.lit(0.0), lambda total, mean: total + mean)
+
+
 def fold_sum(columns: Sequence[Column]) -> Column:
     """Left-to-right sum in the given order; null when any term is null."""
     out = columns[0]
@@ -44,45 +50,32 @@ def mean_col(year: int, element: str | None = None) -> str:
     return f"mean_{element}_{year}" if element else f"mean_{year}"
 
 
-def _year_aggs(years: Iterable[int], element: str | None) -> list[Column]:
-    aggs = []
+def _year_columns(years: Iterable[int], element: str | None = None) -> list[Column]:
+    """Row count and mean of every year, from the one yearly row it has at most."""
+    columns = []
     for y in years:
         hit = F.col("year") == F.lit(y)
         if element is not None:
             hit = hit & (F.col("element") == F.lit(element))
-        aggs.append(F.count_if(hit).alias(rows_col(y, element)))
-        aggs.append(F.count(F.when(hit, F.col("value"))).alias(f"nv_{element}_{y}" if element else f"nv_{y}"))
-        aggs.append(F.sum(F.when(hit, F.col("value"))).alias(f"sum_{element}_{y}" if element else f"sum_{y}"))
-    return aggs
+        columns.append(F.coalesce(F.max(F.when(hit, F.col("n_rows"))), F.lit(0)).alias(rows_col(y, element)))
+        columns.append(F.max(F.when(hit, F.col("mean_raw"))).alias(mean_col(y, element)))
+    return columns
 
 
-def _means(df: DataFrame, years: Iterable[int], element: str | None) -> DataFrame:
-    for y in years:
-        nv = f"nv_{element}_{y}" if element else f"nv_{y}"
-        total = f"sum_{element}_{y}" if element else f"sum_{y}"
-        df = df.withColumn(mean_col(y, element), safe_mean(F.col(total), F.col(nv))).drop(nv, total)
-    return df
+def _chosen_years(typed: DataFrame, elements: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """Yearly means of the requested elements and years; the filter reaches the scan."""
+    return station_year_means(typed.where(F.col("element").isin(list(elements)) & F.col("year").isin(list(years))))
 
 
 def element_years_wide(typed: DataFrame, elements: Sequence[str], years: Sequence[int]) -> DataFrame:
-    """One row per station and element; per year Y the columns rows_Y and mean_Y (tenths).
-
-    Input rows are cut to the requested elements and years before the aggregation, so
-    the filter reaches the scan.
-    """
-    cut = typed.where(F.col("element").isin(list(elements)) & F.col("year").isin(list(years)))
-    wide = cut.groupBy("station_id", "element").agg(*_year_aggs(years, None))
-    return _means(wide, years, None)
+    """One row per station and element; per year Y the columns rows_Y and mean_Y (tenths)."""
+    return _chosen_years(typed, elements, years).groupBy("station_id", "element").agg(*_year_columns(years))
 
 
 def station_years_wide(typed: DataFrame, elements: Sequence[str], years: Sequence[int]) -> DataFrame:
     """One row per station; per element E and year Y the columns rows_E_Y and mean_E_Y."""
-    cut = typed.where(F.col("element").isin(list(elements)) & F.col("year").isin(list(years)))
-    aggs = [a for e in elements for a in _year_aggs(years, e)]
-    wide = cut.groupBy("station_id").agg(*aggs)
-    for e in elements:
-        wide = _means(wide, years, e)
-    return wide
+    columns = [c for e in elements for c in _year_columns(years, e)]
+    return _chosen_years(typed, elements, years).groupBy("station_id").agg(*columns)
 
 
 def present_in_all(years: Iterable[int], element: str | None = None) -> Column:
@@ -99,6 +92,4 @@ def period_value(years: Sequence[int], element: str | None = None, divisor: floa
     This is the mean of yearly means in whole units; null when any yearly mean is null.
     """
     d = float(divisor) if divisor is not None else 10.0 * len(years)
-    # In this order the same means give the same sum whichever years they belong to.
-    means = F.array_sort(F.array(*[F.col(mean_col(y, element)) for y in years]))
-    return F.aggregate(means, F.lit(0.0), lambda total, mean: total + mean) / F.lit(d)
+    return sum_of_means(F.array(*[F.col(mean_col(y, element)) for y in years])) / F.lit(d)

@@ -34,6 +34,7 @@ from stationkit.plans.common import (
     catalogue_path,
     raw_readings,
     readings,
+    readings_path,
     stations,
     with_ctes,
 )
@@ -44,6 +45,7 @@ from stationkit.sources.readings import (
     TYPED_COLUMNS,
     ingest_readings,
     quality_report_path,
+    require_columns,
     typed_readings,
 )
 
@@ -54,7 +56,9 @@ HOT_DAY_YEARS = (2018, 2019, 2020, 2021, 2022)
 
 def ingest_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every delivered row, mark `valid`, and write a year-partitioned table with a
-    quarantine table of invalid rows beside it. Returns the written table."""
+    quarantine table of invalid rows beside it. Returns the written table; fails before
+    writing if any reading file lacks a declared column."""
+    require_columns(spark, readings_path(data_dir))
     base = new_table_path(spark, "readings")
     return ingest_readings(readings(spark, data_dir), base, base + "_quarantine")
 

@@ -7,6 +7,7 @@ kept as delivered; typing adds `year` (the file the row came in), `date` and `va
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ def load_raw_readings(spark: SparkSession, path: str, years: Iterable[int] | Non
 
     The year filter is a predicate on `file_year`, which becomes partition pruning on a
     table partitioned by year and row-group skipping on a plain Parquet file. The scan
-    fails when the files lack a declared column instead of silently reading nulls.
+    fails when the table lacks a declared column instead of silently reading nulls; that is
+    judged by one file, and `require_columns` looks at all of them.
     """
     present = set(spark.read.parquet(path).columns)
     missing = [c for c in RAW_COLUMNS if c not in present]
@@ -61,6 +63,21 @@ def load_raw_readings(spark: SparkSession, path: str, years: Iterable[int] | Non
     return df
 
 
+def require_columns(spark: SparkSession, path: str) -> None:
+    """Fail if any single reading file at `path` lacks a declared column.
+
+    A column that a file lacks reads as null. So one scan counts the values per file, and only
+    files without any value in some column are opened to look at their own schema.
+    """
+    raw = load_raw_readings(spark, path)
+    per_file = raw.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in RAW_COLUMNS])
+    for row in per_file.where(F.least(*RAW_COLUMNS) == 0).toLocalIterator():
+        present = set(spark.read.parquet(unquote(row["file"])).columns)
+        missing = [c for c in RAW_COLUMNS if row[c] == 0 and c not in present]
+        if missing:
+            raise ValueError(f"reading file {row['file']} lacks declared columns: {missing}")
+
+
 # Fields of a headerless daily observation CSV line, in order.
 OBSERVATION_CSV_SCHEMA = T.StructType(
     [
@@ -107,10 +124,12 @@ def read_observations(spark: SparkSession, paths: str | Sequence[str], drop_flag
 def read_years(
     spark: SparkSession, roots: str | Sequence[str], years: Iterable[int], drop_flagged: bool = False
 ) -> DataFrame:
-    """Typed readings of the chosen `<year>.csv` files from one or more folders, in one
-    scan; each row's year is the year of its file."""
+    """Typed readings of the chosen `<year>.csv` or `<year>.csv.gz` files from one or more
+    folders, in one scan; each row's year is the year of its file. A year without a file gives
+    no rows; a folder with none of the years is an error."""
     folders = [roots] if isinstance(roots, str) else list(roots)
-    paths = [f"{root.rstrip('/')}/{int(y)}.csv" for root in folders for y in years]
+    names = ",".join(f"{int(y)}.csv,{int(y)}.csv.gz" for y in years)
+    paths = [f"{root.rstrip('/')}/{{{names}}}" for root in folders]
     return typed_readings(read_observations(spark, paths, drop_flagged))
 
 

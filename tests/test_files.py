@@ -6,6 +6,7 @@ All readings, stations and grid values here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -14,10 +15,17 @@ from pyspark.sql import types as T
 
 from conftest import catalogue_line, raw_frame
 from stationkit.plans.period_analyses import export_change_csv
+from stationkit.plans.table_jobs import ingest_daily_readings
 from stationkit.sources.catalogue import read_stations
 from stationkit.sources.export import read_csv, write_csv
 from stationkit.sources.grid import flatten_grid, grid_values
-from stationkit.sources.readings import ingest_readings, load_raw_readings, read_year_files, typed_readings
+from stationkit.sources.readings import (
+    ingest_readings,
+    load_raw_readings,
+    read_year_files,
+    require_columns,
+    typed_readings,
+)
 
 
 def test_year_comes_from_the_file_and_years_are_pruned(spark, scratch_dir):
@@ -39,6 +47,17 @@ def test_scan_fails_without_a_declared_column(spark, scratch_dir):
         load_raw_readings(spark, path)
 
 
+def test_ingestion_fails_if_one_of_several_files_lacks_a_column(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "daily_readings.parquet")
+    whole = raw_frame(spark, [("A", 1972, "19720101", "TMAX", "1")]).coalesce(1)  # its flags are all null
+    whole.write.parquet(path)
+    whole.write.mode("append").parquet(path)
+    require_columns(spark, path)
+    whole.drop("qflag").write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="qflag"):
+        ingest_daily_readings(spark, scratch_dir)
+
+
 def test_ingestion_writes_year_partitions_and_quarantine(spark, scratch_dir):
     rows = [
         ("A", 2021, "20210101", "PRCP", "5"),
@@ -138,6 +157,10 @@ def test_observation_csv_files_take_their_year_from_the_name(spark, scratch_dir)
     assert all(r.loaded_at is not None for r in typed)
     misc = read_observations(spark, os.path.join(scratch_dir, "misc.csv")).collect()
     assert sorted(((r.file_year, r.obs_date) for r in misc), key=repr) == [(1999, "19990101"), (None, "bad")]
+    with gzip.open(os.path.join(scratch_dir, "1973.csv.gz"), "wt", encoding="utf-8") as f:
+        f.write("XC000000001,19730105,TMAX,7,,,,\n")
+    packed = read_years(spark, scratch_dir, [1973, 1974]).collect()  # there is no file of 1974
+    assert [(r.year, r.value) for r in packed] == [(1973, 7.0)]
     unflagged = read_years(spark, scratch_dir, [1972], drop_flagged=True).collect()
     assert [r.value for r in unflagged] == [105.0]
 
