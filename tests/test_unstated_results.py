@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
+from stationkit.operators.quality import delivery_lag_hours
 from stationkit.plans import model_analyses, period_analyses, table_jobs
-from stationkit.plans.common import stations
+from stationkit.plans.common import raw_readings, readings, stations
 
 SF = "0.01"
 
@@ -71,10 +72,17 @@ def test_hot_day_threshold(spark, duck_views, data_root):
 
 
 def test_delivery_lag_quantiles(spark, data_root):
-    rows = table_jobs.delivery_lag_quantiles_approx(spark, scale_dir(data_root, SF)).collect()
-    assert rows
-    for r in rows:
-        assert r.n > 0 and r.lag_p50 <= r.lag_p99
+    folder = scale_dir(data_root, SF)
+    lags = {}
+    for r in delivery_lag_hours(raw_readings(spark, folder)).select("file_year", "lag_hours").collect():
+        if r.lag_hours is not None:
+            lags.setdefault(r.file_year, []).append(r.lag_hours)
+    rows = {r.file_year: r for r in table_jobs.delivery_lag_quantiles_approx(spark, folder).collect()}
+    assert set(rows) == set(lags)
+    for year, r in rows.items():
+        exact = sorted(lags[year])
+        assert r.n == len(exact)
+        assert _rank_ok(exact, r.lag_p50, 0.5, 0.01 * r.n) and _rank_ok(exact, r.lag_p99, 0.99, 0.01 * r.n)
 
 
 def test_geo_clusters_cover_the_catalogue_once(spark, data_root):
@@ -131,3 +139,14 @@ def test_cluster_profile_positions(spark, data_root):
     for c, m in means.items():
         assert profile[c].n_stations == m.n
         assert profile[c].lat_mean == pytest.approx(m.lat)
+
+    placed = readings(spark, folder, [model_analyses.MODEL_YEAR]).where("date is not null").join(
+        assigned.select("station_id", "cluster"), "station_id"
+    )
+    values = placed.select("cluster", "element", "value").toPandas().groupby(["cluster", "element"])["value"]
+    means, spreads = ((x / 10).dropna().to_dict() for x in (values.mean(), values.std()))
+    for c, r in profile.items():
+        for element in ("TMAX", "TMIN", "PRCP"):
+            assert r[f"{element.lower()}_mean"] == pytest.approx(means.get((c, element)))
+        for element in ("TMAX", "TMIN"):
+            assert r[f"{element.lower()}_std"] == pytest.approx(spreads.get((c, element)))
