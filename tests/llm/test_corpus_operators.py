@@ -258,6 +258,17 @@ def test_rules_tell_good_from_bad(spark):
 
 
 def test_classifier_on_held_out_texts(spark):
+def test_revealing_words_go_at_any_distance_and_without_the_value(spark):
+    # The name and the address are made up for the test.
+    far = " ".join(["so the note is long"] * 5)
+    rows = [(i, f"Xanthippe: {far} x@example.org é {far} (xanthippe) {i}") for i in range(5)]
+    rows += [(None, f"{far} Xanthippe"), (5, f"{far} é"), (5, f"é Xanthippe {far}")]
+    rows += [(i, f"{far} é {i}") for i in range(6, 80)]
+    out = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(i, re.sub("(?i)xanthippe", "[term]", t).replace("x@example.org", "[email]")) for i, t in rows]
+    assert collections.Counter(map(tuple, out)) == collections.Counter(want)
+
+
     rng = random.Random(6)
     text = lambda label: " ".join(rng.choices(["sun", "tea", "map"] + (["calm"] if label else ["BUY!!"]), k=30))
     rows = [(i, text(i % 2), i % 2) for i in range(400)]
