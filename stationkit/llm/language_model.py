@@ -3,8 +3,8 @@
 A word's probability mixes its relative frequency after the word before it, its relative
 frequency anywhere and a uniform share. The more often the word before was seen, the more the
 first deserves trust, so there are separate mixture weights for each range of that frequency.
-They are learned by expectation-maximisation from a slice of the counted documents, each of
-whose words is deleted from the counts that predict it.
+They are learned by expectation-maximisation from all counted documents, each of whose words is
+deleted from the counts that predict it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ END = np.uint64(0xE0D)
 LEVELS = 40  # ranges of context frequency, each twice as high as the one before
 STEP = 4  # cells of the weights' statistics for each doubling of a probability
 CELLS = 512
-# The mixture weights are learned from every so many-th block of each task's documents.
-WEIGHING_BLOCKS = 8
 
 
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,8 +108,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         cells, counts = np.unique((_level(context) * CELLS + pair) * CELLS + word, return_counts=True)
         return pa.table({"cell": cells, "n": counts})
 
-    slice_ = f"block % {WEIGHING_BLOCKS} = 0"
-    cells = with_answers(blocks.where(slice_), answers.where(slice_), gather, "cell long, n long")
+    cells = with_answers(blocks, answers, gather, "cell long, n long")
     found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # bounded by LEVELS and CELLS
     weights = learn_weights(found["cell"].to_numpy(np.int64), found["n"].to_numpy(float))
 

@@ -190,6 +190,16 @@ def test_language_model_learns_word_order(spark):
     assert held_out[0] > 0.5 * held_out[1]  # two words can follow each, not ten
 
 
+def test_language_model_learns_its_weights_from_all_blocks(docs, monkeypatch):
+    def scores():
+        rows = language_model.score_documents(docs.coalesce(1).withColumn("counted", F.lit(True))).collect()
+        return {r["doc_id"]: r["score"] for r in rows}
+
+    whole = scores()
+    monkeypatch.setattr("stationkit.llm.blocks.BLOCK_BYTES", 8000)
+    assert scores() == pytest.approx(whole)
+
+
 def test_pieces_are_lossless_repeatable_and_fair(spark, docs):
     encoded = pieces.encode_pieces(docs)
     texts = pieces.decode_pieces(encoded)
