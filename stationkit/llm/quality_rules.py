@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationkit.llm.tables import written
 from stationkit.llm.text import IS_SPACE, Words, covered, hash_spans, hash_windows, mix, split_words, sums, text_slices
 
 MEASURES = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_lines long, n_capitals long, n_letters long, n_stops long"
 )
 SYMBOLS = "#*$%&|<>"
@@ -46,7 +47,7 @@ def _count(data: np.ndarray, chars: str) -> np.ndarray:
     return wanted[data]
 
 
-def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measures(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
             words = split_words(part.column("text"))
@@ -61,7 +62,7 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines, duplicate = _lines(words)
             letters = (data | 0x20) - 97 < 26
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"),
+                **{name: part.column(name) for name in carried},
                 "n_words": words.counts,
                 "word_chars": sums(in_word, offsets),
                 "n_symbols": sums(_count(data, SYMBOLS), offsets),
@@ -93,6 +94,12 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return lines, lines - np.bincount(document[earliest], minlength=documents)
 
 
+def _measured(rows: DataFrame, *carried: str) -> DataFrame:
+    """The measures of the column text of each of `rows`, beside its `carried` columns."""
+    schema = StructType(rows.select(*carried).schema.fields + StructType.fromDDL(MEASURES).fields)
+    return rows.mapInArrow(lambda batches: _measures(batches, carried), schema)
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Counts behind the rules for every row of `docs` (doc_id, text).
 
@@ -101,7 +108,7 @@ def measure(docs: DataFrame) -> DataFrame:
     A null or empty text has zeros throughout, a repeated row is measured again, and columns
     other than doc_id and text are ignored.
     """
-    return docs.select("doc_id", "text").mapInArrow(_measures, MEASURES)
+    return _measured(docs.select("doc_id", "text"), "doc_id")
 
 
 def votes() -> F.Column:
@@ -151,8 +158,12 @@ def score_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
     Adds to `measure` the columns `votes` (array of int, in the order of `RULES`),
     `p_good` (double) and `good` (`p_good` at least `keep_from`). An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    voted = written(measure(docs).withColumn("votes", votes()), "quality-votes")
+    return _scored(measure(docs), keep_from)
+
+
+def _scored(measured: DataFrame, keep_from: float = 0.5) -> DataFrame:
+    spark = measured.sparkSession
+    voted = written(measured.withColumn("votes", votes()), "quality-votes")
     seen = voted.groupBy("votes").count().collect()  # at most 3^len(RULES) rows
     if not seen:
         return voted.withColumns({"p_good": F.lit(0.0), "good": F.lit(False)})
@@ -170,10 +181,12 @@ def _failed() -> F.Column:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` (doc_id, text, others) with a good verdict, in all their columns.
 
-    A null doc_id is judged like any other; of rows that share a doc_id, all go if one is bad.
+    Each row is judged by its own text, also where its doc_id is null or shared with others.
     """
-    bad = score_quality(docs).where(_failed() | ~F.col("good")).select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad"]), "left_anti")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    scored = _scored(_measured(docs.select("text", others), "text", "others"))
+    columns = [F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns]
+    return scored.where(~_failed() & F.col("good")).select(columns)
 
 
 def quality_verdicts(spark, data_dir: str) -> DataFrame:

@@ -258,16 +258,6 @@ def test_words_that_reveal_a_value_go_with_it(spark):
     assert out[9] == dict(rows)[9]
 
 
-def test_rules_tell_good_from_bad(spark):
-    rng = random.Random(4)
-    plain = [a + b for a in ("riv", "sto", "wal", "slo", "the") for b in ("er", "ne", "ks", "wly", "re.", "ain")]
-    good = [(i, " ".join(rng.choices(plain, k=60))) for i in range(300)]
-    bad = [(1000 + i, " ".join(rng.choices(["a|", "||b", "%%c", "d$$"], k=40))) for i in range(30)]
-    kept = quality_rules.good_documents(spark.createDataFrame(good + bad, "doc_id long, text string"))
-    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _ in good]
-
-
-def test_classifier_on_held_out_texts(spark):
 def test_revealing_words_go_at_any_distance_and_without_the_value(spark):
     # The name and the address are made up for the test.
     far = " ".join(["so the note is long"] * 5)
@@ -279,6 +269,21 @@ def test_revealing_words_go_at_any_distance_and_without_the_value(spark):
     assert collections.Counter(map(tuple, out)) == collections.Counter(want)
 
 
+def test_rules_tell_good_from_bad(spark):
+    rng = random.Random(4)
+    plain = [a + b for a in ("riv", "sto", "wal", "slo", "the") for b in ("er", "ne", "ks", "wly", "re.", "ain")]
+    good = [(i, " ".join(rng.choices(plain, k=60))) for i in range(300)]
+    bad = [(1000 + i, " ".join(rng.choices(["a|", "||b", "%%c", "d$$"], k=40))) for i in range(30)]
+    kept = quality_rules.good_documents(spark.createDataFrame(good + bad, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _ in good]
+
+    # Rows without a doc_id, or with the same one, are judged each by its own text.
+    mixed = [(None if i % 2 else 7, text) for i, text in good + bad]
+    kept = quality_rules.good_documents(spark.createDataFrame(mixed, "doc_id long, text string"))
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(mixed[: len(good)])
+
+
+def test_classifier_on_held_out_texts(spark):
     rng = random.Random(6)
     text = lambda label: " ".join(rng.choices(["sun", "tea", "map"] + (["calm"] if label else ["BUY!!"]), k=30))
     rows = [(i, text(i % 2), i % 2) for i in range(400)]
