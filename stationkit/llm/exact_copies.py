@@ -1,9 +1,9 @@
 """Exact copies among batches of documents that arrive one after another.
 
-Every batch becomes an immutable snapshot: one row for each different text, and static binary fuse
-filters of about 10 bits a text. The digests of a new batch are screened by the filters of the
-earlier snapshots. Only digests that pass are looked up in a snapshot, where the texts themselves
-are compared. Copies within a batch are grouped separately, before anything is looked up.
+Every batch becomes an immutable snapshot: one digest for each different text, and static binary
+fuse filters of about 10 bits a text. The digests of a new batch are screened by the filters of the
+earlier snapshots. Only digests that pass are looked up in a snapshot, and only where one is found
+are the texts themselves read and compared. Copies within a batch are grouped separately, before anything is looked up.
 """
 
 from __future__ import annotations
@@ -14,16 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.llm.tables import written
 from stationkit.llm.text import mix
+from stationkit.sizing import broadcast_if_small
 
 # Texts that share a filter, on average. A filter is built and asked in one task.
 FILTER_KEYS = 1 << 13
 # A group of copies is common if it holds more than one in so many rows; fewer groups than this are.
 COMMON = 10_000
+# Most pairs of suspected copies that are sent to all tasks, at about 100 bytes each.
+SENT_PAIRS = 250_000
 
 
 def _slots(keys: np.ndarray, seed: int, segment: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,16 +80,17 @@ def may_hold(seed: int, segment: int, table: bytes, keys: np.ndarray) -> np.ndar
 
 @dataclass
 class Snapshot:
-    """Texts of one batch (text_sha256, key, keep_id, n_rows, text) and filters of their keys."""
+    """The documents of one batch, its different texts (text_sha256, key, keep_id) and filters of their keys."""
 
+    docs: DataFrame
     texts: DataFrame
     filters: DataFrame
     buckets: int
 
-    def screen(self, groups: DataFrame) -> DataFrame:
-        """The text_sha256 of those `groups` that a filter lets through."""
-        parts = groups.count() // (self.buckets * FILTER_KEYS) + 1  # a filter serves so many tasks
-        keys = groups.select("text_sha256", "key", F.pmod("key", F.lit(self.buckets)).alias("bucket"))
+    def screen(self, texts: DataFrame) -> DataFrame:
+        """Those of `texts` (text_sha256, key, keep_id) that a filter lets through."""
+        parts = texts.count() // (self.buckets * FILTER_KEYS) + 1  # a filter serves so many tasks
+        keys = texts.select("text_sha256", "key", "keep_id", F.pmod("key", F.lit(self.buckets)).alias("bucket"))
         keys = keys.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)))
         filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
@@ -95,21 +99,27 @@ class Snapshot:
             if len(keys) and len(filters):
                 seed, segment, table = (filters[c][0].as_py() for c in ("seed", "segment", "table"))
                 passed = may_hold(seed, segment, table, keys["key"].to_numpy().view(np.uint64))
-            return keys.select(["text_sha256"]).filter(pa.array(passed))
+            return keys.select(["text_sha256", "keep_id"]).filter(pa.array(passed))
 
-        return keys.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part")).applyInArrow(ask, "text_sha256 string")
+        schema = f"text_sha256 string, keep_id {texts.schema['keep_id'].dataType.simpleString()}"
+        return keys.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part")).applyInArrow(ask, schema)
 
-    def find(self, groups: DataFrame) -> DataFrame:
-        """Which `groups` the snapshot has, byte for byte: text_sha256 and found_id."""
-        passed = written(self.screen(groups), "screened")
-        ours, theirs = (t.join(passed, "text_sha256", "left_semi") for t in (self.texts, groups))
-        return ours.select("text_sha256", "text", F.col("keep_id").alias("found_id")).join(
-            theirs.select("text_sha256", "text"), ["text_sha256", "text"]
-        ).select("text_sha256", "found_id")
+    def find(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Which `texts` of the batch `docs` the snapshot has, byte for byte: text_sha256 and found_id."""
+        ours = self.texts.select("text_sha256", F.col("keep_id").alias("found_id"))
+        pairs = written(self.screen(texts).join(ours, "text_sha256"), "screened")
 
+        def read(docs: DataFrame, id_column: str) -> DataFrame:
+            wanted = broadcast_if_small(pairs.select("text_sha256", "found_id", F.col(id_column).alias("doc_id")), SENT_PAIRS)
+            rows = docs.select("doc_id", "text").join(wanted, "doc_id")
+            return rows.select("text_sha256", "found_id", one_spaced("text").alias("text"))
 
-def take_snapshot(texts: DataFrame) -> Snapshot:
-    """The snapshot of a written table of different texts, with a filter for each bucket of keys."""
+        same = read(self.docs, "found_id").join(read(docs, "keep_id"), ["text_sha256", "found_id", "text"])
+        return written(same.select("text_sha256", "found_id").distinct(), "found")
+
+
+def take_snapshot(docs: DataFrame, texts: DataFrame) -> Snapshot:
+    """The snapshot of a batch, with a filter for each bucket of its different texts."""
     buckets = texts.count() // FILTER_KEYS + 1
 
     def build(keys: pa.Table) -> pa.Table:
@@ -118,13 +128,12 @@ def take_snapshot(texts: DataFrame) -> Snapshot:
 
     keyed = texts.select("key", F.pmod("key", F.lit(buckets)).alias("bucket"))
     filters = keyed.groupBy("bucket").applyInArrow(build, "bucket long, seed long, segment long, table binary")
-    return Snapshot(texts, written(filters, "fuse-filters"), buckets)
+    return Snapshot(docs, texts, written(filters, "fuse-filters"), buckets)
 
 
-def hashed_texts(docs: DataFrame) -> DataFrame:
-    """doc_id, text with every run of white space as one space (null: empty), and its SHA-256."""
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return docs.select("doc_id", text.alias("text")).withColumn("text_sha256", F.sha2("text", 256))
+def one_spaced(text: str) -> Column:
+    """A text with every run of white space as one space; null is empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
 def group_copies(batches: Sequence[DataFrame]) -> DataFrame:
@@ -133,30 +142,29 @@ def group_copies(batches: Sequence[DataFrame]) -> DataFrame:
     Of equal texts the one with the smallest doc_id in the earliest batch stays. Texts are equal
     if they are identical with every run of white space as one space; null counts as empty. Returns
     a row for every row: doc_id, keep_id (the one that stays), group_size, kept and text_sha256.
-    Rows without an id stay only if their group has no id in that batch; repeated rows share their
-    verdict. Other columns are ignored.
+    Repeated rows share their verdict. A row without an id goes if its batch has the same text with
+    one; texts that a batch has only without ids aren't compared with other batches, and stay.
+    Other columns are ignored.
     """
     snapshots: list[Snapshot] = []
     rows = groups = None
     for number, batch in enumerate(batches):
-        hashed = hashed_texts(batch)
-        texts = hashed.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("n_rows"), F.first("text").alias("text"))
-        texts = written(texts.withColumn("key", F.xxhash64("text_sha256")), "texts")
-        owned = texts.select("text_sha256", "keep_id", "n_rows", F.lit(number).alias("batch"))
+        hashed = written(batch.select("doc_id", F.sha2(one_spaced("text"), 256).alias("text_sha256"), F.lit(number).alias("batch")), "hashed-rows")
+        own = hashed.groupBy("text_sha256", "batch").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("n_rows"))
+        own = written(own.withColumn("key", F.xxhash64("text_sha256")), "texts")
+        new = own
         for snapshot in snapshots:
-            found = snapshot.find(texts).withColumn("found", F.lit(True))
-            owned = owned.join(found, "text_sha256", "left").select(
-                "text_sha256", F.when(F.col("found"), F.col("found_id")).otherwise(F.col("keep_id")).alias("keep_id"), "n_rows", "batch"
-            )
-            texts = written(texts.join(found, "text_sha256", "left_anti"), "new-texts")
+            found = snapshot.find(batch, new)
+            new = written(new.join(found, "text_sha256", "left_anti"), "new-texts")
+            own = own.join(found, "text_sha256", "left").withColumn("keep_id", F.coalesce("found_id", "keep_id")).drop("found_id")
         if number < len(batches) - 1:
-            snapshots.append(take_snapshot(texts))
-        hashed = hashed.select("doc_id", "text_sha256", F.lit(number).alias("batch"))
+            snapshots.append(take_snapshot(batch, new))
         rows = hashed if rows is None else rows.union(hashed)
-        groups = owned if groups is None else groups.union(owned)
+        own = own.drop("key")
+        groups = own if groups is None else groups.unionByName(own)
     same = Window.partitionBy("text_sha256", "keep_id")  # a row for each batch
     groups = written(groups.withColumn("group_size", F.sum("n_rows").over(same)), "groups")
-    return _with_groups(written(rows, "hashed-rows"), groups).select(
+    return _with_groups(rows, groups).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
