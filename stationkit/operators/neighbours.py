@@ -1,4 +1,4 @@
-"""What the stations around a station report on the same day.
+"""What the stations around a station report on the same day or in the same month.
 
 The sphere is cut into cubes. A station's values go to its own cube and to those within reach,
 so each cube finds all neighbours of its stations by itself, and a row is copied to a few cubes
@@ -12,14 +12,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.sizing import broadcast_if_small
 
 EARTH_RADIUS_KM = 6371.0
-# Dates compared in one task; a group holds a cube's stations on so many dates.
-DATES = 128
+# Times compared in one task; a group holds a cube's stations at so many dates or months.
+TIMES = 128
 
 
 def station_cubes(stations: DataFrame, km: float) -> DataFrame:
@@ -58,12 +58,12 @@ def _medians(km: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         station, _ = pd.factorize(rows["station_id"])
         element, elements = pd.factorize(rows["element"])
-        day = element * DATES + (rows["day"] % DATES).to_numpy()  # a line for each element and date
+        time = element * TIMES + (rows["time"] % TIMES).to_numpy()  # a line for each element and time
         one = np.unique(station, return_index=True)[1]
         place = rows[["x", "y", "z"]].to_numpy()[one]
         home = rows["home"].to_numpy()
-        values = np.full((len(elements) * DATES, len(one)), np.nan)
-        values[day, station] = rows["anomaly"]
+        values = np.full((len(elements) * TIMES, len(one)), np.nan)
+        values[time, station] = rows["anomaly"]
         count = np.zeros(values.shape, np.int64)
         median = np.full(values.shape, np.nan)
         lines = np.arange(len(values))
@@ -74,21 +74,23 @@ def _medians(km: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 others = np.sort(values[:, near], axis=1)  # missing values come last
                 n = count[:, i] = (~np.isnan(others)).sum(axis=1)
                 median[:, i] = (others[lines, np.maximum(n - 1, 0) // 2] + others[lines, np.minimum(n // 2, near.sum() - 1)]) / 2
-        out = rows.assign(n_neighbours=count[day, station], expected=median[day, station])
+        out = rows.assign(n_neighbours=count[time, station], expected=median[time, station])
         return out.loc[home & (out["n_neighbours"] > 0), ["station_id", "element", "day", "t", "anomaly", "n_neighbours", "expected"]]
 
     return run
 
 
-def neighbour_medians(values: DataFrame, stations: DataFrame, km: float = 250.0) -> DataFrame:
+def neighbour_medians(values: DataFrame, stations: DataFrame, km: float = 250.0, time: Column | None = None) -> DataFrame:
     """Median anomaly of the other stations within `km`, for every row of `values`.
 
     `values` has one row per station_id, element and date, with t and anomaly; rows of stations
     that `stations` (station_id, lat, lon) lacks are left out, as are those without neighbours
-    on the date. Adds n_neighbours and expected.
+    on the date. `time` numbers the times to compare at, by default the dates; a series with fewer
+    should number them without gaps. Adds n_neighbours and expected.
     """
     cubes = broadcast_if_small(station_cubes(stations, km))
-    rows = values.select("station_id", "element", F.unix_date("date").alias("day"), "t", "anomaly").join(cubes, "station_id")
+    day = F.unix_date("date")
+    rows = values.select("station_id", "element", day.alias("day"), (day if time is None else time).alias("time"), "t", "anomaly")
     schema = "station_id string, element string, day int, t double, anomaly double, n_neighbours long, expected double"
-    found = rows.groupBy("cube", F.floor(F.col("day") / DATES)).applyInPandas(_medians(km), schema)
+    found = rows.join(cubes, "station_id").groupBy("cube", F.floor(F.col("time") / TIMES)).applyInPandas(_medians(km), schema)
     return found.withColumn("date", F.date_from_unix_date("day")).drop("day")
