@@ -60,7 +60,7 @@ def return_levels(maxima: DataFrame, by: Sequence[str], return_years: Sequence[i
     rows = rows.withColumns({
         "b0": weighted(lambda i: F.lit(1.0)) / n, "b1": weighted(lambda i: i) / (n * (n - 1)),
         "b2": weighted(lambda i: i * (i - 1)) / (n * (n - 1) * (n - 2)),
-    }).withColumns({"scale": 2 * b1 - b0, "skew": (6 * b2 - 6 * b1 + b0) / (2 * b1 - b0)})
+    }).withColumns({"scale": 2 * b1 - b0, "skew": F.try_divide(6 * b2 - 6 * b1 + b0, 2 * b1 - b0)})
     varied = (F.element_at("x", 1) != F.element_at("x", -2)) & (F.element_at("x", 2) != F.element_at("x", -1))
     rows = rows.withColumn("return_years", F.explode(F.array(*[F.lit(y) for y in return_years])))
     # A constant skewness stands in where there is none, since Python code sees every row.

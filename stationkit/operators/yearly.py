@@ -34,14 +34,6 @@ def sum_of_means(means: Column) -> Column:
     return F.aggregate(F.array_sort(means), F.lit(0.0), lambda total, mean: total + mean)
 
 
-def fold_sum(columns: Sequence[Column]) -> Column:
-    """Left-to-right sum in the given order; null when any term is null."""
-    out = columns[0]
-    for c in columns[1:]:
-        out = out + c
-    return out
-
-
 def rows_col(year: int, element: str | None = None) -> str:
     return f"rows_{element}_{year}" if element else f"rows_{year}"
 

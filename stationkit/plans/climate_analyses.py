@@ -16,13 +16,14 @@ from stationkit.operators.daily import (
     spells,
     write_clean_days,
 )
+from stationkit.operators.events import event_days, with_events
 from stationkit.operators.grids import in_years, station_grid_values
 from stationkit.operators.layers import attach_stations, only_catalogued
 from stationkit.operators.neighbours import neighbour_medians
 from stationkit.operators.periods import period_change
 from stationkit.operators.regression import fit_seasonal
 from stationkit.plans.common import CATALOGUE_SQL, TYPED_READINGS_SQL, raw_readings, readings, stations, with_ctes
-from stationkit.sizing import broadcast_if_small, new_table_path
+from stationkit.sizing import broadcast_if_small, new_table_path, written
 from stationkit.sources.readings import PAST_YEARS, PERIOD_YEARS, PRESENT_YEARS, typed_readings
 
 TEMPERATURES = ("TMAX", "TMIN")
@@ -31,6 +32,8 @@ TEMPERATURES = ("TMAX", "TMIN")
 HEAT_EXCESS = 5.0
 HEAT_DAYS = 3
 HEAT_BASE_DATES = 365
+# Heat waves that share a date belong together if their stations are at most so far apart.
+HEAT_KM = 250.0
 # An outlier: so many °C from the median of at least so many neighbours.
 OUTLIER_DIFFERENCE = 10.0
 OUTLIER_NEIGHBOURS = 3
@@ -69,6 +72,11 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def moving_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves of stations within 250 km joined into events, with their place and extent per day."""
+    return event_days(with_events(written(heat_waves(spark, data_dir), "heat-waves"), HEAT_KM))
+
+
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unflagged temperatures that contradict the stations within 250 km on the same day."""
     where = stations(spark, data_dir)
@@ -169,6 +177,31 @@ SELECT station_id, name, lat, lon, min(date) AS start_date, max(date) AS end_dat
 FROM hot JOIN catalogue USING (station_id) GROUP BY station_id, name, lat, lon, run HAVING count(*) >= 3
 """
 
+# Heat waves that share a date within 250 km, followed from each one to all that it reaches.
+MOVING_HEAT_WAVES_SQL = f"""
+WITH RECURSIVE waves AS ({HEAT_WAVES_SQL}), w AS (SELECT *, row_number() OVER (ORDER BY start_date, station_id) AS id FROM waves)
+, touch AS (
+  SELECT a.id AS a, b.id AS b FROM w a JOIN w b ON a.start_date <= b.end_date AND b.start_date <= a.end_date
+  WHERE 2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) <= 250
+), reach AS (SELECT id AS a, id AS b FROM w UNION SELECT r.a, t.b FROM reach r JOIN touch t ON r.b = t.a)
+, event AS (SELECT a AS id, min(b) AS event FROM reach GROUP BY a)
+, days AS (
+  SELECT event, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date, lat, lon FROM w JOIN event USING (id)
+), far AS (
+  SELECT a.event, a.date, max(2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)))) AS extent_km
+  FROM days a JOIN days b ON a.event = b.event AND a.date = b.date GROUP BY ALL
+), centre AS (
+  SELECT event, date, count(*) AS n_stations, sum(cos(radians(lat)) * cos(radians(lon))) AS x,
+         sum(cos(radians(lat)) * sin(radians(lon))) AS y, sum(sin(radians(lat))) AS z
+  FROM days GROUP BY ALL
+)
+SELECT start_date AS event_start, station_id AS event_station, date, n_stations,
+       degrees(atan2(z, sqrt(x * x + y * y))) AS lat, degrees(atan2(y, x)) AS lon, extent_km
+FROM centre JOIN far USING (event, date) JOIN w ON w.id = event
+"""
+
 # Every pair of stations within 250 km, then the median of the neighbours' anomalies.
 NEIGHBOUR_OUTLIERS_SQL = with_ctes(TYPED_READINGS_SQL, CATALOGUE_SQL, _SOUND_SQL) + """
 , an AS (

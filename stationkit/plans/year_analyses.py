@@ -21,7 +21,7 @@ from stationkit.operators.distributions import (
 from stationkit.operators.layers import COMPARISON_COLUMNS, attach_stations, direction, direction_color
 from stationkit.operators.pairing import paired_day_stats, paired_in_all, paired_years_wide
 from stationkit.operators.periods import screen_readings
-from stationkit.operators.yearly import element_years_wide, fold_sum, mean_col, present_in_all
+from stationkit.operators.yearly import element_years_wide, mean_col, present_in_all, sum_of_means
 from stationkit.plans.common import CATALOGUE_SQL, TYPED_READINGS_SQL, raw_readings, readings, stations, with_ctes
 from stationkit.sources.readings import PAST_YEARS, PERIOD_YEARS, PRESENT_YEARS
 
@@ -138,7 +138,7 @@ def diurnal_paired_period_change(spark: SparkSession, data_dir: str) -> DataFram
     cohort = attach_stations(wide.where(paired_in_all(PERIOD_YEARS)), stations(spark, data_dir))
 
     def period(years):
-        return fold_sum([F.col(f"dtr_{y}") for y in years]) / F.lit(10.0 * len(years))
+        return sum_of_means(F.array(*[F.col(f"dtr_{y}") for y in years])) / F.lit(10.0 * len(years))
 
     delta = F.col("present") - F.col("past")
     out = cohort.select(

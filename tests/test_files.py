@@ -118,6 +118,13 @@ def test_csv_writes_header_and_empty_nulls(spark, scratch_dir):
     )
 
 
+def test_csv_keeps_empty_texts_and_blanks_apart_from_nulls(spark, scratch_dir):
+    schema = "a string, b string, part string"
+    rows = [("", None, "x"), (None, "", "x"), (None, None, "y"), (" b ", '"', "y"), ('""', "c, d", "y"), ("\\", "e", "x")]
+    write_csv(spark.createDataFrame(rows, schema), f"{scratch_dir}/texts", partition_by=["part"])
+    assert sorted(map(tuple, read_csv(spark, f"{scratch_dir}/texts", schema).select("a", "b", "part").collect()), key=repr) == sorted(rows, key=repr)
+
+
 GRID_SCHEMA = "tile_id bigint, time date, lat array<double>, lon array<double>, prcp array<array<double>>"
 
 

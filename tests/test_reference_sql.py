@@ -11,7 +11,9 @@ import math
 import pytest
 
 from conftest import scale_dir
-from stationkit.plans import climate_analyses, grid_analyses, model_analyses, period_analyses, table_jobs, year_analyses
+from stationkit.plans import (
+    climate_analyses, grid_analyses, model_analyses, period_analyses, station_analyses, table_jobs, year_analyses,
+)
 
 PERIOD = [
     "temperature_period_change", "temperature_period_change_screened", "precipitation_period_change",
@@ -35,8 +37,9 @@ TABLE = [
 ]
 GRID = ["flatten_grid", "grid_to_csv_export", "grid_period_precip_change", "grid_monthly_area_mean"]
 CLIMATE = [
-    "clean_station_days", "network_temperature_anomalies", "heat_waves", "neighbour_outliers", "grid_station_precip_agreement",
+    "clean_station_days", "network_temperature_anomalies", "heat_waves", "moving_heat_waves", "neighbour_outliers", "grid_station_precip_agreement",
 ]
+STATION = ["station_climate_types"]
 MODEL = ["seasonal_fit", "seasonal_fit_per_station", "seasonal_curve", "evaluate_seasonal_fit"]
 
 CASES = (
@@ -46,6 +49,7 @@ CASES = (
     + [(grid_analyses, n) for n in GRID]
     + [(model_analyses, n) for n in MODEL]
     + [(climate_analyses, n) for n in CLIMATE]
+    + [(station_analyses, n) for n in STATION]
 )
 
 
