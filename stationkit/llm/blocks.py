@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.llm.tables import written
-from stationkit.llm.text import Words, split_words, text_slices
+from stationkit.llm.text import Words, return_freed_memory, split_words, text_slices
+from stationkit.sizing import written
 
 # Bytes of text in a block.
 BLOCK_BYTES = 8 << 20
@@ -45,6 +45,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     `rows` is a compressed Arrow stream with all columns; `read_block` gives it back.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_freed_memory()
         number = TaskContext.get().partitionId() << 32
         held, size = [], 0
 
@@ -89,6 +90,7 @@ def corpus_counts(blocks: DataFrame, count: Callable[[pa.Table], list[Counted]])
     edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_freed_memory()
         for batch in batches:
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
                 out = []

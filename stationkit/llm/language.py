@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.llm.tables import written
 from stationkit.llm.text import LOWER, sums, text_bytes, text_slices
+from stationkit.sizing import written
 
 GRAMS = 1 << 16
 # Neighbouring trigrams are not independent; their joint log likelihood counts by this share.
@@ -25,6 +25,9 @@ TEXT_WEIGHT = 0.1
 # Pages whose worth of evidence a group's prior takes from the group above it.
 PRIOR_PAGES = 5.0
 
+# A language code by its main part, which a region or script may follow.
+LANGUAGE_CODE = r"^\s*([a-z]{2,3})(?![a-z0-9])"
+
 # Each alternative runs to the end of the page where its end is missing, so time stays linear.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^>]*(?:>|\Z)|&#?\w{1,32};", re.DOTALL | re.IGNORECASE
@@ -43,10 +46,12 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Trigram log probabilities [language, trigram] from the texts of `docs` (text, lang).
 
-    Rows whose lang isn't a code of two lower-case letters are ignored.
+    A language is the main part of lang, two or three letters in lower case: pt-BR counts as pt.
+    Rows with another lang are ignored.
     """
-    docs = docs.where("lang rlike '^[a-z]{2}$'").select("text", "lang")
-    languages = sorted(r["lang"] for r in docs.select("lang").distinct().collect())  # at most 26^2
+    code = F.regexp_extract(F.lower("lang"), LANGUAGE_CODE, 1)
+    docs = docs.select("text", code.alias("lang")).where("lang != ''")
+    languages = sorted(r["lang"] for r in docs.select("lang").distinct().collect())  # as many as have codes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(languages) * GRAMS, np.int64)
@@ -98,7 +103,7 @@ def identify(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataF
                 })
 
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    declared = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2})""", 1))
+    declared = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z0-9])""", 1))
     read = pages.select("page_id", "html", F.nullif(host, F.lit("")).alias("host"), F.nullif(declared, F.lit("")).alias("declared"))
     schema = "page_id long, host string, declared string, logs array<double>"
     if not size:

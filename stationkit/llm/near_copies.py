@@ -17,17 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.llm.components import connected_components
-from stationkit.llm.tables import written
+from stationkit.operators.components import connected_components
 from stationkit.llm.text import draws, hash_spans, hash_windows, mix, split_words, text_slices
-from stationkit.sizing import broadcast_if_small
+from stationkit.sizing import broadcast_if_small, written
 
 REGISTERS = 256
 BASE = 1.02  # ratio of neighbouring steps of the exponential scale
-# Two sets with similarity s share a band with probability s^BAND_SIZE at least, so of pairs at
-# 0.85 all but one in a million share one of the 36 bands.
-BAND_SIZE = 7
-BANDS = REGISTERS // BAND_SIZE
+# Most similar pairs, as a share, that may agree in no band and so are never compared.
+MISSED = 1e-6
 # A pair is ruled out when another similarity explains its sketches e^16 times better than the
 # wanted one does; that happens to a similar pair with a probability below e^-16.
 UNLIKELY = 16.0
@@ -36,6 +33,15 @@ CLUSTER_DOCUMENTS = 1000
 CLUSTER_SHINGLES = 2_000_000
 
 
+def band_size(similarity: float) -> int:
+    """Registers in a band: the most with which few enough similar pairs agree in none.
+
+    Two sets with similarity s agree in a band of b registers with a probability of at least s^b.
+    """
+    sizes = [b for b in range(1, REGISTERS + 1) if (1 - similarity ** b) ** (REGISTERS // b) <= MISSED]
+    return max(sizes, default=1)
+
+
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct shingles of every text, sorted, and each text's first one.
 
@@ -145,14 +151,19 @@ def _sketches(size: int):
     return run
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.int16).reshape(-1, REGISTERS)
-        banded = registers[:, : BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE).astype(np.uint64)
-        band = mix((banded * draws(BAND_SIZE, stream=6)).sum(axis=2, dtype=np.uint64) + draws(BANDS, stream=7))
-        yield pa.RecordBatch.from_pydict({
-            "band": band.reshape(-1).view(np.int64), "doc_id": np.repeat(batch.column("doc_id").to_numpy(), BANDS),
-        })
+def _bands(size: int):
+    bands = REGISTERS // size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.int16).reshape(-1, REGISTERS)
+            banded = registers[:, : bands * size].reshape(-1, bands, size).astype(np.uint64)
+            band = mix((banded * draws(size, stream=6)).sum(axis=2, dtype=np.uint64) + draws(bands, stream=7))
+            yield pa.RecordBatch.from_pydict({
+                "band": band.reshape(-1).view(np.int64), "doc_id": np.repeat(batch.column("doc_id").to_numpy(), bands),
+            })
+
+    return run
 
 
 def _linker(size: int, percent: int):
@@ -212,7 +223,7 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
         ), "shingle-sets",
     )
-    bands = sets.select("doc_id", "registers").mapInArrow(_bands, "band long, doc_id long")
+    bands = sets.select("doc_id", "registers").mapInArrow(_bands(band_size(percent / 100)), "band long, doc_id long")
     shared = written(bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1"), "bands")
     clusters = connected_components(
         bands.join(broadcast_if_small(shared), "band").select("a", F.col("doc_id").alias("b"))
@@ -245,12 +256,14 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 def keep_one_of_each(docs: DataFrame, **options: int) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near copies.
 
-    Keeps all columns of `docs`. Of repeated rows one stays; rows with a null doc_id all do.
-    `options` go to `group_near_copies`.
+    Keeps all columns of `docs`. Of rows with the same doc_id and text one stays. Rows without an id
+    of their own (null, or with another text elsewhere) all do. `options` go to `group_near_copies`.
     """
     groups = group_near_copies(docs, **options)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text")).distinct()
+    reused = texts.groupBy("doc_id").count().where("count > 1")
+    gone = groups.where("doc_id != component_id").select("doc_id").distinct().join(reused, "doc_id", "left_anti")
+    return docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(
         docs.columns
     ).unionByName(docs.where("doc_id is null"))
 

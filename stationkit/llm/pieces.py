@@ -163,8 +163,8 @@ def _path(path: str | None) -> str:
 def encode_pieces(docs: DataFrame, seed: int = 0, sharpness: float = 1.0, model: str | None = None) -> DataFrame:
     """Cut every text of `docs` (doc_id, text) into pieces, sampled by `seed` and doc_id.
 
-    Returns doc_id and pieces (array of int). A null text has null pieces, an empty one none;
-    repeated rows are cut alike. `model` is a vocabulary file that all executors can read and
+    Returns doc_id, pieces (array of int) and lossless: whether the pieces decode to exactly this
+    text. A null text has null for both, an empty one no pieces; repeated rows are cut alike. `model` is a vocabulary file that all executors can read and
     defaults to `piece_bpe_32k.model` in the folder TOKENIZER_DIR.
     """
     path = _path(model)
@@ -178,10 +178,16 @@ def encode_pieces(docs: DataFrame, seed: int = 0, sharpness: float = 1.0, model:
                 pieces = pa.ListArray.from_arrays(
                     pa.array(first, pa.int32()), pa.array(ids, pa.int32()), mask=text.is_null()
                 )
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "pieces": pieces})
+                data, offsets = text_bytes(text)
+                decoded, ends = sampler.decode(ids, first)
+                same = [decoded[a:b].tobytes() == data[c:d].tobytes() for a, b, c, d in zip(ends, ends[1:], offsets, offsets[1:])]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column("doc_id"), "pieces": pieces,
+                    "lossless": pa.array(same, pa.bool_(), mask=text.is_null().to_numpy(zero_copy_only=False)),
+                })
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", F.lit(seed)).alias("key"))
-    return keyed.mapInArrow(run, "doc_id long, pieces array<int>")
+    return keyed.mapInArrow(run, "doc_id long, pieces array<int>, lossless boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -206,6 +212,6 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
 
 def document_pieces(spark, data_dir: str) -> DataFrame:
-    """A sampled segmentation of every document."""
+    """A sampled segmentation of every document, and whether it decodes to the same text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return encode_pieces(docs).withColumn("n_pieces", F.size("pieces"))

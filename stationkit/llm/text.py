@@ -7,6 +7,7 @@ maximal runs of characters other than space, tab and the ASCII line breaks.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,19 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def return_freed_memory() -> None:
+    """Give freed memory back to the system now, and that of large arrays from now on.
+
+    Python workers serve one task after another. By default the C library keeps what is freed, so
+    a worker would hold the most that any of its tasks needed.
+    """
+    library = ctypes.CDLL(None)
+    if hasattr(library, "mallopt"):
+        library.mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD: larger arrays get pages of their own
+        library.malloc_trim(0)
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the splitmix64 finaliser), so that any of them can
     serve as a key, a bucket number or a random draw."""

@@ -23,7 +23,7 @@ from stationkit.llm import (
     repeated_passages,
     vector_search,
 )
-from stationkit.llm.components import connected_components
+from stationkit.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, block string, n_words string, key string, component string, term string"
 
@@ -261,7 +261,8 @@ def test_words_that_reveal_a_value_go_with_it(spark):
 def test_revealing_words_go_at_any_distance_and_without_the_value(spark):
     # The name and the address are made up for the test.
     far = " ".join(["so the note is long"] * 5)
-    rows = [(i, f"Xanthippe: {far} x@example.org é {far} (xanthippe) {i}") for i in range(5)]
+    own = [far.replace("note", f"note {i}") for i in range(5)]  # five texts, not five copies of one
+    rows = [(i, f"Xanthippe: {own[i]} x@example.org é {own[i]} (xanthippe) {i}") for i in range(5)]
     rows += [(None, f"{far} Xanthippe"), (5, f"{far} é"), (5, f"é Xanthippe {far}")]
     rows += [(i, f"{far} é {i}") for i in range(6, 80)]
     out = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
