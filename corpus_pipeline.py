@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationkit.llm.columns import with_only_text
 from stationkit.llm.near_copies import keep_one_of_each
 from stationkit.llm.packing import pack, tokenised_pieces
 from stationkit.llm.personal_data import sanitise
 from stationkit.llm.quality_rules import good_documents
 from stationkit.llm.repeated_passages import remove_repeats
-from stationkit.llm.tables import written
+from stationkit.sizing import written
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,13 +31,14 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that came before, and drop documents of which nothing is left."""
-    left = remove_repeats(docs).where((F.col("n_removed") < F.col("n_words")) | (F.col("n_words") == 0))
-    return left.select(docs.columns)
+    return with_only_text(
+        docs, lambda texts: remove_repeats(texts).where((F.col("n_removed") < F.col("n_words")) | (F.col("n_words") == 0))
+    )
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data, and words that reveal it, by the name of their kind."""
-    return sanitise(docs)
+    return with_only_text(docs, sanitise)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
