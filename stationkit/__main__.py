@@ -20,11 +20,12 @@ from stationkit.plans import (
     grid_analyses,
     model_analyses,
     period_analyses,
+    station_analyses,
     table_jobs,
     year_analyses,
 )
 
-PLAN_MODULES = (period_analyses, year_analyses, table_jobs, grid_analyses, model_analyses, climate_analyses)
+PLAN_MODULES = (period_analyses, station_analyses, year_analyses, table_jobs, grid_analyses, model_analyses, climate_analyses)
 
 
 def analyses() -> dict:
