@@ -2,14 +2,15 @@
 
 Heuristic rules look at simple measures of a text and vote that it is good (1) or bad (-1),
 or abstain (0). No rule decides alone: expectation-maximisation over the counts of all vote
-combinations in the corpus estimates how often each rule votes which way on good and on bad
-documents, and a document is kept when its posterior probability of being good is high
-enough. There are at most 3^7 vote combinations whatever the size of the corpus, so only
-their counts reach the driver.
+combinations in the corpus estimates how often each rule errs, and a document is kept when its
+posterior probability of being good is high enough. So a rule that others keep contradicting
+loses its say. There are at most 3^8 vote
+combinations whatever the size of the corpus, so only their counts reach the driver.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,21 +24,21 @@ from stationkit.sizing import written
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_lines long, n_capitals long, n_letters long, n_stops long"
+    "n_lines long, n_capitals long, n_letters long, n_stops long, n_odd_ends long"
 )
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
-# Rule name, measure, and when it votes bad and good; else it abstains. Rules that look for one
-# defect abstain where they don't find it: a text free of it may have any other.
+# Rule name, measure, and when it votes bad and good; between the two it abstains.
 RULES = [
-    ("length", "n_words", "value < 10", "false"),
-    ("repetition", "n_repeat_words / n_words", "value > 0.2", "false"),
-    ("duplicate_lines", "n_dup_lines / n_lines", "value > 0.3", "false"),
-    ("symbols", "n_symbols / n_words", "value > 0.1", "false"),
-    ("capitals", "n_capitals / n_letters", "value > 0.4", "false"),
+    ("length", "n_words", "value < 10", "value >= 30"),
+    ("repetition", "n_repeat_words / n_words", "value > 0.2", "value < 0.1"),
+    ("duplicate_lines", "n_dup_lines / n_lines", "value > 0.3", "value < 0.1"),
+    ("symbols", "n_symbols / n_words", "value > 0.1", "value < 0.03"),
+    ("capitals", "n_capitals / n_letters", "value > 0.4", "value < 0.2"),
     ("word_length", "word_chars / n_words", "value < 2.5 or value > 12", "value between 3.5 and 9"),
     ("sentence_ends", "n_stops / n_words", "value > 0.5", "value between 0.01 and 0.3 or value = 0 and n_words < 30"),
+    ("word_ends", "n_odd_ends / n_words", "value > 0.1", "value < 0.03"),
 ]
 
 
@@ -72,9 +73,16 @@ def _measures(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Iterator
                 "n_capitals": sums(letters & (data < 97), offsets),
                 "n_letters": sums(letters, offsets),
                 "n_stops": sums(_count(data[words.end - 1], ".!?"), words.first),
+                "n_odd_ends": sums(_odd_ends(words), words.first),
             })
 
 
+def _odd_ends(words: Words) -> np.ndarray:
+    """Which words end in two or more signs, or are a sign alone."""
+    sign = _count(words.data, string.punctuation)
+    return sign[words.end - 1] & sign[np.maximum(words.end - 2, words.start)]
+
+
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per document, the lines that have a word and those among them that equal an earlier one."""
     documents = len(words.first) - 1
@@ -104,7 +112,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Counts behind the rules for every row of `docs` (doc_id, text).
 
     `n_repeat_words` counts the words in five-word runs that occur at least twice in the
-    text, the first occurrence included; `n_dup_lines` the lines that repeat an earlier one.
+    text, the first occurrence included; `n_dup_lines` the lines that repeat an earlier one;
+    `n_odd_ends` the words that end in two or more signs, as `what?!`, or are a sign alone.
     A null or empty text has zeros throughout, a repeated row is measured again, and columns
     other than doc_id and text are ignored.
     """
@@ -122,34 +131,40 @@ def votes() -> F.Column:
     return F.array(*out)
 
 
-def fit_rules(
-    patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, false_alarms: float = 0.002, silent: float = 0.1
-) -> tuple[np.ndarray, np.ndarray]:
+def fit_rules(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500) -> tuple[np.ndarray, np.ndarray]:
     """Learn from vote combinations how far to trust each rule, by expectation-maximisation.
 
     `patterns` has a row of votes for each combination and `counts` its number of documents.
-    Returns the posterior probability of a good document for each combination, and
-    P(vote | class) as an array [class, rule, vote + 1]. No rule is taken to condemn more than
-    the share `false_alarms` of good documents, or to abstain on fewer than `silent`: without
-    these bounds the classes could settle on any trait that divides the corpus, and a good
-    document could fail without one vote against it. It starts from "bad if any rule says so" and ends when
-    no posterior moves by more than 1e-6, or after `rounds` rounds.
+    Returns the posterior probability of a good document for each combination, and for each rule
+    the share of its bad votes that went to bad documents (0 without such votes).
+
+    Documents are good or bad in one of as many ways as there are rules, since shouting and
+    broken tables hardly occur together. Each of these classes has its own rate of bad votes for
+    every rule; abstaining says nothing. At first a bad vote moves a document a little towards the
+    way of its rule. It moves on if other rules tend to object to the same documents, and otherwise
+    stays good. Every rate starts with the credit of ten votes, or of one where nothing is expected
+    of the rule, which the corpus outweighs. Ends when no posterior moves by more than 1e-6, or
+    after `rounds` rounds.
     """
-    good = np.where((patterns < 0).any(axis=1), 0.0, 1.0)
-    shown = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
-    rates = np.zeros((2, patterns.shape[1], 3))
+    rules = patterns.shape[1]
+    says = np.stack([patterns < 0, patterns > 0]).astype(float)  # [vote, combination, rule]
+    bad = says[0] / (says.sum(axis=(0, 2)) + 1)[:, None]
+    classes = np.vstack([1 - bad.sum(axis=1), bad.T])  # good, then a way of being bad for each rule
+    credit = np.ones((rules + 1, 2, rules))
+    credit[0] = [[2.0], [8.0]]
+    credit[np.arange(rules) + 1, :, np.arange(rules)] = 8.0, 2.0
     for _ in range(rounds):
-        weight = np.stack([(1 - good) * counts, good * counts])
-        rates = np.einsum("cp,prv->crv", weight, shown) + 0.5
-        rates /= rates.sum(axis=2, keepdims=True)
-        rates[1, :, 0] = np.minimum(rates[1, :, 0], false_alarms)
-        rates[1, :, 1] = np.maximum(rates[1, :, 1], silent)
-        score = np.log(weight.sum(axis=1) + 1)[:, None] + np.einsum("prv,crv->cp", shown, np.log(rates))
-        new = 1 / (1 + np.exp(np.clip(score[0] - score[1], -500, 500)))
-        moved, good = np.abs(new - good).max(initial=0), new
+        weight = classes * counts
+        rates = np.einsum("cp,vpr->cvr", weight, says) + credit
+        rates /= rates.sum(axis=1, keepdims=True)
+        score = np.log(weight.sum(axis=1) + 1)[:, None] + np.einsum("vpr,cvr->cp", says, np.log(rates))
+        new = np.exp(score - score.max(axis=0))
+        new /= new.sum(axis=0)
+        moved, classes = np.abs(new - classes).max(initial=0), new
         if moved < 1e-6:
             break
-    return good, rates
+    objections = counts @ says[0]
+    return classes[0], ((1 - classes[0]) * counts) @ says[0] / np.maximum(objections, 1)
 
 
 def score_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
