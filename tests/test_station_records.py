@@ -172,3 +172,16 @@ def test_spells_that_touch_over_several_steps_are_one_event(spark):
     fifth = days["B", 5]
     assert fifth.n_stations == 3 and fifth.lon == pytest.approx(4) and fifth.extent_km == pytest.approx(math.radians(4) * 6371)
     assert days["B", 1].extent_km == 0 and len(days) == 8 + 3 + 3
+
+
+def test_stations_under_the_same_weather_form_a_region(spark, tables):
+    draw = np.random.default_rng(8)
+    months = [dt.date(1970 + i // 12, i % 12 + 1, 5) for i in range(60)]
+    weather = draw.normal(0, 40, (2, 60))
+    places = {s: (10.0 * i, 20.0) for i, s in enumerate("ABCDEFG")}
+    readings = [day_reading(s, day, 100 + weather[int(s > "D")][i] + draw.normal(0, 10)) for s in "ABCDEFG" for i, day in enumerate(months)]
+    readings += [day_reading("H", day, draw.normal(0, 40)) for day in months[:20]]  # too short to be linked
+    rows = station_analyses.climate_regions(spark, tables(readings, places | {"H": (0.0, 0.0)})).collect()
+    assert {(r.station_id, r.region, r.n_stations, r.n_links) for r in rows} == {
+        *((s, 0, 4, 3) for s in "ABCD"), *((s, 1, 3, 2) for s in "EFG")
+    }
