@@ -164,8 +164,9 @@ def encode_pieces(docs: DataFrame, seed: int = 0, sharpness: float = 1.0, model:
     """Cut every text of `docs` (doc_id, text) into pieces, sampled by `seed` and doc_id.
 
     Returns doc_id, pieces (array of int) and lossless: whether the pieces decode to exactly this
-    text. A null text has null for both, an empty one no pieces; repeated rows are cut alike. `model` is a vocabulary file that all executors can read and
-    defaults to `piece_bpe_32k.model` in the folder TOKENIZER_DIR.
+    text. A null text has null for both, an empty one no pieces; repeated rows are cut alike.
+    `model` is a vocabulary file that all executors can read and defaults to
+    `piece_bpe_32k.model` in the folder TOKENIZER_DIR.
     """
     path = _path(model)
 
