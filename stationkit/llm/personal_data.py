@@ -36,8 +36,6 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-# Most words that can reveal one value.
-SHARED_TERMS = 10
 # Terms that may be found by chance alone, if the corpus has about as many terms as documents.
 FALSE_TERMS = 0.05
 # Marks by which near copies are told from independent texts, and hashes in a mark. Texts that share
@@ -257,9 +255,9 @@ def revealing_terms(
 
     A word counts when it shares at least `least_texts` independent texts with the value, at any
     distance (near copies count as one) and not by chance, and tells at least the share `threshold` of the value's information,
-    log(documents / documents with the value). All its places in all documents are returned.
-    Values that more than `SHARED_TERMS` words would reveal are left out, since their texts share
-    passages. Documents without such words have no row.
+    log(documents / documents with the value). All its places in all documents are returned,
+    however many words reveal the same value, as those of a passage that its texts share do.
+    Documents without such words have no row.
     """
     total = docs.count()
     holders = scanned.select("text_key", F.explode("held").alias("held")).groupBy(
@@ -293,10 +291,7 @@ def revealing_terms(
     with_term = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
     told = F.log(F.col("together") * total / F.col("with_term") / F.col("with_value"))
     revealing = pairs.join(with_term, "term").where(told >= threshold * F.log(total / F.col("with_value")))
-    revealing = written(revealing.select("value", "term"), "value-revealing-words")
-    # Where more words pass, the texts share whole passages, and no word says more than the rest.
-    few = revealing.groupBy("value").count().where(F.col("count") <= SHARED_TERMS)
-    revealing = written(revealing.join(few, "value", "left_semi").select("term").distinct(), "revealing-words")
+    revealing = written(revealing.select("term").distinct(), "revealing-words")
     places = _keyed(docs).mapInArrow(
         _likely_places(_term_filter(revealing)), "doc_id long, text_key long, term long, start long, end long"
     )

@@ -258,6 +258,15 @@ def test_words_that_reveal_a_value_go_with_it(spark):
     assert out[9] == dict(rows)[9]
 
 
+def test_any_number_of_words_may_reveal_a_value(spark):
+    words = [f"{c}{c}{c}clue" for c in "abcdefghijklmnop"]
+    rows = [(i, f"x@example.org {' '.join(f'{w} filler{i}{w}' for w in words)}") for i in range(5)]  # made up for the test
+    rows += [(i, f"nothing {i} to hide") for i in range(5, 60)]
+    out = {r["doc_id"]: r["text"] for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[3] == f"[email] {' '.join(f'[term] filler3{w}' for w in words)}"
+    assert out[9] == dict(rows)[9]
+
+
 def test_revealing_words_go_at_any_distance_and_without_the_value(spark):
     # The name and the address are made up for the test.
     far = " ".join(["so the note is long"] * 5)
