@@ -45,3 +45,9 @@ def test_readings_are_ingested_without_sorting(spark, scratch_dir, partitioned_w
     _readings(spark).write.parquet(f"{scratch_dir}/daily_readings.parquet")
     counts = table_jobs.ingest_daily_readings(spark, scratch_dir).groupBy("year").count().collect()
     assert sorted(map(tuple, counts)) == [(y, 12) for y in (2020, 2021, 2022)]
+
+
+def test_paired_days_are_written_without_sorting(spark, scratch_dir, partitioned_writes):
+    _readings(spark).write.parquet(f"{scratch_dir}/daily_readings.parquet")
+    counts = table_jobs.paired_days(spark, scratch_dir).groupBy("year").count().collect()
+    assert sorted(map(tuple, counts)) == [(y, 18) for y in (2020, 2021, 2022)]
