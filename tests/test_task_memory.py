@@ -51,3 +51,9 @@ def test_paired_days_are_written_without_sorting(spark, scratch_dir, partitioned
     _readings(spark).write.parquet(f"{scratch_dir}/daily_readings.parquet")
     counts = table_jobs.paired_days(spark, scratch_dir).groupBy("year").count().collect()
     assert sorted(map(tuple, counts)) == [(y, 18) for y in (2020, 2021, 2022)]
+
+
+def test_streamed_readings_are_appended_without_sorting(spark, scratch_dir, partitioned_writes):
+    for _ in range(2):  # the second time adds nothing
+        jobs.append_new_readings(typed_readings(_readings(spark)), f"{scratch_dir}/table")
+        assert spark.read.parquet(f"{scratch_dir}/table").count() == 24
