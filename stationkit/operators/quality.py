@@ -1,8 +1,8 @@
 """Validation and inventory of delivered readings.
 
 Distinct counts are built as a chain of grouped aggregations, each one's key a prefix
-of the previous, so every shuffle carries already-combined rows and no single group
-(such as a station whose archive is re-sent with every delivery) lands in one task.
+of the previous. Rows are dealt to tasks by station and day, so no large group (such as a
+station whose archive is re-sent with every delivery) lands in one task.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.functions.parsing import parse_day, parse_decimal
+from stationkit.sizing import spread
 from stationkit.sources.readings import RAW_COLUMNS
 
 
@@ -85,11 +86,12 @@ def station_year_coverage(typed: DataFrame) -> DataFrame:
 def duplicate_station_days(typed: DataFrame) -> DataFrame:
     """Station-day-element keys delivered more than once, and whether their values agree.
 
-    Copies are first counted per key and value, which combines repeated copies map-side,
-    then each key sums its copies and counts its distinct non-null values.
+    Copies are first counted per key and value, then each key sums its copies and counts its
+    distinct non-null values. Both happen in one task, which holds a bounded number of rows.
     """
     key = ["station_id", "year", "date", "element"]
-    per_value = typed.where(F.col("date").isNotNull()).groupBy(*key, "value").agg(F.count("*").alias("copies"))
+    dealt = spread(typed.select(*key, "value"), *key)
+    per_value = dealt.where(F.col("date").isNotNull()).groupBy(*key, "value").agg(F.count("*").alias("copies"))
     keyed = per_value.groupBy(*key).agg(
         F.sum("copies").alias("n_rows"),
         F.count("value").alias("n_distinct_values"),

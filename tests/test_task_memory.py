@@ -57,3 +57,10 @@ def test_streamed_readings_are_appended_without_sorting(spark, scratch_dir, part
     for _ in range(2):  # the second time adds nothing
         jobs.append_new_readings(typed_readings(_readings(spark)), f"{scratch_dir}/table")
         assert spark.read.parquet(f"{scratch_dir}/table").count() == 24
+
+
+def test_rows_are_dealt_to_tasks_once(spark, monkeypatch):
+    assert spread(spark.range(25), "id", rows=10).rdd.getNumPartitions() == 3
+    monkeypatch.setattr(quality, "spread", lambda df, *keys: df.repartition(3, *keys))
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    assert shuffles(quality.duplicate_station_days(typed_readings(_readings(spark)))) == 1
