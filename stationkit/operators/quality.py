@@ -27,7 +27,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
     date = parse_day("obs_date")
     value = parse_decimal("raw_value")
     # 1. distinct delivered rows with their number of copies
-    distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    dealt = spread(raw, "file_year", "element", "station_id", "obs_date")
+    distinct_rows = dealt.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
     c = F.col("copies")
     weighted = distinct_rows.select(
         "file_year", "element", "station_id", "obs_date", "copies",

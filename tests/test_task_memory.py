@@ -64,3 +64,4 @@ def test_rows_are_dealt_to_tasks_once(spark, monkeypatch):
     monkeypatch.setattr(quality, "spread", lambda df, *keys: df.repartition(3, *keys))
     shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
     assert shuffles(quality.duplicate_station_days(typed_readings(_readings(spark)))) == 1
+    assert shuffles(quality.quality_report(_readings(spark))) == 3  # station-days, stations, years
