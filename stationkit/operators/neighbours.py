@@ -11,7 +11,8 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from stationkit.sizing import broadcast_if_small
 
 EARTH_RADIUS_KM = 6371.0
 # Times compared in one task; a group holds a cube's stations at so many dates or months.
-TIMES = 128
+TIMES = 256
 
 
 def station_cubes(stations: DataFrame, km: float) -> DataFrame:
@@ -52,30 +53,41 @@ def station_cubes(stations: DataFrame, km: float) -> DataFrame:
     )
 
 
-def _medians(km: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _medians(km: float) -> Callable[[pa.Table], pa.Table]:
     nearest = math.cos(km / EARTH_RADIUS_KM)
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        station, _ = pd.factorize(rows["station_id"])
-        element, elements = pd.factorize(rows["element"])
-        time = element * TIMES + (rows["time"] % TIMES).to_numpy()  # a line for each element and time
+    def run(series: pa.Table) -> pa.Table:
+        series = series.combine_chunks()
+        station = series["station_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        element = series["element"].combine_chunks().dictionary_encode().indices.to_numpy()
         one = np.unique(station, return_index=True)[1]
-        place = rows[["x", "y", "z"]].to_numpy()[one]
-        home = rows["home"].to_numpy()
-        values = np.full((len(elements) * TIMES, len(one)), np.nan)
-        values[time, station] = rows["anomaly"]
-        count = np.zeros(values.shape, np.int64)
-        median = np.full(values.shape, np.nan)
-        lines = np.arange(len(values))
-        for i in np.flatnonzero(home[one]):
-            near = place @ place[i] >= nearest
-            near[i] = False
-            if near.any():
-                others = np.sort(values[:, near], axis=1)  # missing values come last
-                n = count[:, i] = (~np.isnan(others)).sum(axis=1)
-                median[:, i] = (others[lines, np.maximum(n - 1, 0) // 2] + others[lines, np.minimum(n // 2, near.sum() - 1)]) / 2
-        out = rows.assign(n_neighbours=count[time, station], expected=median[time, station])
-        return out.loc[home & (out["n_neighbours"] > 0), ["station_id", "element", "day", "t", "anomaly", "n_neighbours", "expected"]]
+        place = np.column_stack([series[c].to_numpy() for c in "xyz"])[one]
+        home = series["home"].to_numpy()
+        sizes = pc.list_value_length(series["time"]).to_numpy()
+        ends = np.cumsum(sizes)
+        # a line for each element and time
+        line = np.repeat(element * TIMES, sizes) + pc.list_flatten(series["time"]).to_numpy() % TIMES
+        values = np.full(((element.max() + 1) * TIMES, len(one)), np.nan)
+        values[line, np.repeat(station, sizes)] = pc.list_flatten(series["anomaly"]).to_numpy()
+        count = np.zeros(len(line), np.int64)
+        median = np.full(len(line), np.nan)
+        for i in np.flatnonzero(home):
+            near = place @ place[station[i]] >= nearest
+            near[station[i]] = False
+            near = np.flatnonzero(near)
+            if len(near):
+                own = slice(ends[i] - sizes[i], ends[i])
+                others = np.sort(values[line[own, None], near], axis=1)  # missing values come last
+                n = count[own] = (~np.isnan(others)).sum(axis=1)
+                at = np.arange(len(n))
+                median[own] = (others[at, np.maximum(n - 1, 0) // 2] + others[at, np.minimum(n // 2, len(near) - 1)]) / 2
+        found = np.flatnonzero(count)
+        of = np.repeat(np.arange(len(sizes)), sizes)[found]
+        return pa.table(
+            {c: series[c].take(of) for c in ("station_id", "element")}
+            | {c: pc.list_flatten(series[c]).take(found) for c in ("day", "t", "anomaly")}
+            | {"n_neighbours": count[found], "expected": median[found]}
+        )
 
     return run
 
@@ -91,6 +103,10 @@ def neighbour_medians(values: DataFrame, stations: DataFrame, km: float = 250.0,
     cubes = broadcast_if_small(station_cubes(stations, km))
     day = F.unix_date("date")
     rows = values.select("station_id", "element", day.alias("day"), (day if time is None else time).alias("time"), "t", "anomaly")
+    # A station's values at the times of a group travel as one row, so that copies cost little.
+    series = rows.groupBy("station_id", "element", F.floor(F.col("time") / TIMES).alias("times")).agg(
+        F.collect_list(F.struct("day", "time", "t", "anomaly")).alias("v")
+    ).select("station_id", "element", "times", "v.day", "v.time", "v.t", "v.anomaly")
     schema = "station_id string, element string, day int, t double, anomaly double, n_neighbours long, expected double"
-    found = rows.join(cubes, "station_id").groupBy("cube", F.floor(F.col("time") / TIMES)).applyInPandas(_medians(km), schema)
+    found = series.join(cubes, "station_id").groupBy("cube", "times").applyInArrow(_medians(km), schema)
     return found.withColumn("date", F.date_from_unix_date("day")).drop("day")
