readings_stream_ingest: skip stored readings of other delivery times

Symptom: every micro-batch read all stored rows of its years to find repeats, although only rows of its own delivery times can repeat. Each delivery read more than the one before.
Evidence: the table's loaded_at column had no Parquet statistics, because Spark's default timestamp format (INT96) has none, so the filter on it skipped nothing. The sixth delivery read 8.8 million rows to add 1.8 million.
Fix: write the table with TIMESTAMP_MICROS, which has statistics. Tables written before can still be read and appended to; only their old files are not skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1886 -> 1968 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 14.29 -> 9.87 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9026 -> 9066 s, shuffle 21.22 -> 21.21 GB, spill 13.81 -> 13.35 GB, read 88.09 -> 59.97 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 1342 -> 1309 MB; with hot keys, at 1 GB of input CPU 1678 -> 1798 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 10.13 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -60,6 +60,15 @@ def open_partitions(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS))
 
 
+def skippable_times(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Parquet files are written with the least and greatest of their timestamps.
+
+    A filter on a time then skips files and row groups of other times. Spark's default timestamp
+    format has no such statistics, so that every row is read.
+    """
+    return _setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def adaptive(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, Spark fits the tasks after a shuffle to the size of its data.
 
