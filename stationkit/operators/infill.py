filled_temperature_days: send a station's days by calendar month

Symptom: filling missing days shuffled five times the input. Every station's days were partitioned and averaged twice, partitioned again for the join, and sent to each neighbour day by day.
Evidence: 545 MB shuffled for 0.11 GB of input, 311 MB of it 25.6 million single days on their way to the stations around.
Fix: partition the days by station once; averages and join both use that. A station's days of a calendar month travel as one row, to its neighbours and to itself. Such a row grows with the years on record, not with the number of stations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 823 s, shuffle 5.85 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.93 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 805 -> 470 MB; at 6 GB of input CPU 6710 -> 4773 s, shuffle 36.11 -> 19.35 GB, spill 13.83 -> 0.00 GB, read 6.58 -> 5.39 GB, longest task 72 -> 78 s, peak JVM execution memory of a task 1141 -> 503 MB; with hot keys, at 1 GB of input CPU 1012 -> 936 s, shuffle 4.74 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.86 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -52,17 +52,18 @@ def nearest_stations(stations: DataFrame, k: int) -> DataFrame:
 
 
 def _fill(k: int, ridge: float):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        days, line = np.unique(rows["day"].to_numpy(), return_inverse=True)
+    def run(series: pd.DataFrame) -> pd.DataFrame:
+        sizes = series["day"].str.len()
+        rank, levels = np.repeat(series["rank"].to_numpy(), sizes), np.repeat(series["level"].to_numpy(), sizes)
+        days, line = np.unique(np.concatenate(series["day"].to_list()), return_inverse=True)
         table = np.full((len(days), k + 1), np.nan)  # the station itself, then its neighbours
-        table[line, rows["rank"]] = rows["anomaly"]
-        month = days.astype("datetime64[D]").astype("datetime64[M]").astype(int)
-        year, calendar = np.divmod(month, 12)
+        table[line, rank] = np.concatenate(series["t"].to_list()) - levels
+        year, calendar = np.divmod(days.astype("datetime64[D]").astype("datetime64[M]").astype(int), 12)
         own, x = table[:, 0], np.nan_to_num(table[:, 1:])
         known = ~np.isnan(own)
         level = np.full(12, np.nan)
-        of_station = (rows["rank"] == 0).to_numpy()
-        level[calendar[line[of_station]]] = rows.loc[of_station, "level"]
+        of_station = series[series["rank"] == 0]
+        level[of_station["month"] - 1] = of_station["level"]
         years, group = np.unique(year[known], return_inverse=True)
         squares = np.zeros((len(years), k, k))
         products = np.zeros((len(years), k))
@@ -76,7 +77,7 @@ def _fill(k: int, ridge: float):
         count = (~np.isnan(table[:, 1:])).sum(axis=1)
         gap = ~known & np.isin(year, years) & ~np.isnan(level[calendar]) & (count > 0)
         return pd.DataFrame({
-            "station_id": rows["station_id"].iloc[0], "element": rows["element"].iloc[0], "day": days[gap],
+            "station_id": series["station_id"].iloc[0], "element": series["element"].iloc[0], "day": days[gap],
             "value": level[calendar[gap]] + x[gap] @ weights, "n_neighbours": count[gap], "error": error,
         })
 
@@ -94,12 +95,16 @@ def fill_missing_days(daily: DataFrame, neighbours: DataFrame, k: int, ridge: fl
     days, each estimated with weights from the other years. A group holds the days of one station
     and its neighbours.
     """
-    month = Window.partitionBy("station_id", "element", F.month("date"))  # a month's dates of all years
-    departures = daily.withColumn("level", F.avg("t").over(month)).select(
-        "station_id", "element", F.unix_date("date").alias("day"), (F.col("t") - F.col("level")).alias("anomaly"), "level"
+    # A station's days of a calendar month travel as one row, so that copies cost little.
+    series = daily.repartition("station_id", "element").groupBy("station_id", "element", F.month("date").alias("month")).agg(
+        F.avg("t").alias("level"), F.collect_list(F.struct(F.unix_date("date").alias("day"), "t")).alias("v")
+    ).select(F.col("station_id").alias("neighbour"), "element", "month", "level", "v.day", "v.t")
+    # They go to the stations around it and, with rank 0, to itself.
+    ranks = F.when(F.col("rank") == 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array("rank"))
+    sources = neighbours.withColumn("rank", F.explode(ranks)).withColumn(
+        "neighbour", F.when(F.col("rank") == 0, F.col("station_id")).otherwise(F.col("neighbour"))
     )
-    around = neighbours.join(departures.withColumnRenamed("station_id", "neighbour"), ["neighbour", "element"]).drop("neighbour")
-    rows = departures.withColumn("rank", F.lit(0)).unionByName(around)
+    rows = sources.join(series, ["neighbour", "element"]).drop("neighbour")
     schema = "station_id string, element string, day int, value double, n_neighbours long, error double"
     filled = rows.groupBy("station_id", "element").applyInPandas(_fill(k, ridge), schema)
     return filled.select("station_id", "element", F.date_from_unix_date("day").alias("date"), "value", "n_neighbours", "error")

@@ -11,7 +11,7 @@ from conftest import catalogue_line, raw_frame
 from stationkit.operators.breaks import segment_starts, without_breaks
 from stationkit.operators.events import event_days, with_events
 from stationkit.operators.extremes import level_factor
-from stationkit.operators.infill import nearest_stations
+from stationkit.operators.infill import fill_missing_days, nearest_stations
 from stationkit.operators.percentiles import summary_percentiles, write_monthly_summaries
 from stationkit.plans import station_analyses
 from stationkit.sources.readings import typed_readings
@@ -94,6 +94,20 @@ def test_gaps_are_filled_from_neighbours(spark, tables):
         assert row.value == pytest.approx(level + b / 2, abs=0.2) and row.n_neighbours == 1 and 0 < row.error < 0.2
 
 
+def test_days_reach_the_stations_around_in_few_shuffles(spark):
+    day = lambda n: dt.date(1970, 1, n)
+    t = {"A": (1, 2, 3), "B": (1, 2, 3, 4), "ALONE": (1, 3), None: (1, 2)}
+    daily = spark.createDataFrame([(s, "TMAX", day(n), float(n)) for s, days in t.items() for n in days], "station_id string, element string, date date, t double")
+    near = [("A", "TMAX", "B", 1), ("B", "TMAX", "A", 1), ("A", "TMAX", None, 2)]
+    filled = fill_missing_days(daily, spark.createDataFrame(near, "station_id string, element string, neighbour string, rank int"), 2)
+    (row,) = filled.collect()  # stations without neighbours and days without a station fill nothing
+    assert (row.station_id, row.date, row.n_neighbours) == ("A", day(4), 1)
+    weight = (-1 * -1.5 + 0 * -0.5 + 1 * 0.5) / (1.5**2 + 0.5**2 + 0.5**2 + 1)
+    assert row.value == pytest.approx(2 + 1.5 * weight)
+    # the days by station, the list of neighbours, and what each station receives
+    assert filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 3
+
+
 def test_trends_ignore_outliers_and_allow_for_many_tests(spark, tables):
     draw = np.random.default_rng(3)
     rising = [2 * i for i in range(12)]
