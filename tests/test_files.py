@@ -76,6 +76,22 @@ def test_ingestion_writes_year_partitions_and_quarantine(spark, scratch_dir):
     assert again.count() == 4
 
 
+def test_a_first_ingestion_computes_its_rows_once(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [("A", 2021, "20210101", "PRCP", "5"), ("A", 2022, "20220101", "PRCP", "x"), ("A", None, "20220101", "PRCP", "x")]
+    typed = typed_readings(raw_frame(spark, rows))
+    typed = typed.mapInPandas(counted, typed.schema)
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    assert ingest_readings(typed, table, quarantine).count() == computed.value == 3
+    assert [r.year for r in spark.read.parquet(quarantine).collect()] == [2022]  # rows without a year are in no yearly file
+
+
 def test_catalogue_from_text_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "stations.txt")
     with open(path, "w", encoding="utf-8") as f:
